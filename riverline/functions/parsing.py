@@ -70,7 +70,7 @@ def parse_feed_time(col: Column | str) -> Column:
     millis = c.try_cast("bigint")
     epoch = F.when(
         c.rlike(FEED_EPOCH_MS_PATTERN) & (millis <= F.lit(MAX_EPOCH_MS)),
-        F.timestampadd(
+        F.timestamp_add(
             "SECOND",
             F.floor(millis / 1000) + F.lit(FEED_ZONE_OFFSET_SECONDS),
             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
