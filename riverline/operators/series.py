@@ -16,7 +16,7 @@ the readings are shuffled once, by ``(station_code, block)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 50_000
@@ -51,7 +51,7 @@ def block_days(
         .withColumn(BLOCK, F.floor(F.col("_start") / F.lit(block_rows)))
     )
     if halo <= 0:
-        return days.select(key, "_day", F.array(F.col(BLOCK)).alias("_blocks"), *extra)
+        return days.select(key, "_day", "_start", F.array(F.col(BLOCK)).alias("_blocks"), *extra)
     ahead = F.collect_list(F.struct(F.col(BLOCK).alias("b"), F.col("_start").alias("s"))).over(
         w.rowsBetween(1, halo)
     )
@@ -62,7 +62,7 @@ def block_days(
     blocks = F.array_union(
         F.array(F.col(BLOCK)), F.array_distinct(F.transform(needing, lambda x: x["b"]))
     )
-    return days.select(key, "_day", blocks.alias("_blocks"), *extra)
+    return days.select(key, "_day", "_start", blocks.alias("_blocks"), *extra)
 
 
 def with_blocks(
@@ -79,7 +79,7 @@ def with_blocks(
     return (
         tagged.select("*", F.explode("_blocks").alias(BLOCK))
         .withColumn(OWN, F.col(BLOCK) == first)
-        .drop("_blocks", "_day")
+        .drop("_blocks")
     )
 
 
@@ -88,6 +88,17 @@ def block_window(key: str = "station_code") -> Window:
     return Window.partitionBy(key, BLOCK).orderBy("ts", "seq")
 
 
+def row_number_in_series(key: str = "station_code") -> Column:
+    """1-based position of a row in its gauge's whole (ts, seq) order.
+
+    The day's offset plus the rank within the day; the day window is
+    clustered by the same keys as the block window, so it adds a sort but no
+    shuffle.
+    """
+    w = Window.partitionBy(key, BLOCK, "_day").orderBy("ts", "seq")
+    return F.col("_start") + F.row_number().over(w)
+
+
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop the halo copies and the block bookkeeping columns."""
-    return df.filter(F.col(OWN)).drop(OWN, BLOCK)
+    return df.filter(F.col(OWN)).drop(OWN, BLOCK, "_day", "_start")

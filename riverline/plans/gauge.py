@@ -114,3 +114,40 @@ def level_flags(spark: SparkSession, folder: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All 29 model features per clean reading as one vector in model order."""
     return feat.feature_matrix(gauge_readings(spark, folder))
+
+
+def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gauge z-scored feature vectors and levels."""
+    from riverline.operators.training import standardize as _standardize
+
+    return _standardize(gauge_readings(spark, folder)).select(
+        "station_code", "seq", "scaled_features", "scaled_level"
+    )
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 72-row window of scaled vectors with the next row's scaled level."""
+    from riverline.operators import training as tr
+
+    return tr.training_sequences(tr.standardize(gauge_readings(spark, folder)))
+
+
+def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, validation or test for each training sample, in time order."""
+    from riverline.operators.training import chronological_split as _split
+
+    return _split(gauge_readings(spark, folder)).select("station_code", "sample_no", "seq", "split")
+
+
+def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out RMSE, MAE and R-squared of the previous-level stand-in predictor."""
+    from riverline.operators import training as tr
+
+    return tr.regression_metrics(tr.persistence_scores(gauge_readings(spark, folder)))
+
+
+def model_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade of each gauge's stand-in predictor by its test R-squared."""
+    from riverline.operators import training as tr
+
+    return tr.model_grade(tr.regression_metrics(tr.persistence_scores(gauge_readings(spark, folder))))
