@@ -1,0 +1 @@
+"""The recurrent level forecaster: NumPy model code run inside grouped Arrow UDFs."""

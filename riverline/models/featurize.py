@@ -1,0 +1,57 @@
+"""The 29 features in NumPy, for rebuilding features inside the recursive forecast.
+
+Same definitions and constants as the Spark features: offsets count rows,
+lags are filled with the series mean, changes with 0, rolling windows are
+partial at the start.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from riverline.operators import features as spec
+
+
+def _lag(x: np.ndarray, k: int, fill: float) -> np.ndarray:
+    out = np.full_like(x, fill, dtype=np.float64)
+    if k < len(x):
+        out[k:] = x[: len(x) - k]
+    return out
+
+
+def _rolling(x: np.ndarray, n: int, how: str) -> np.ndarray:
+    s = pd.Series(x).rolling(n, min_periods=1)
+    return (s.mean() if how == "mean" else s.sum()).to_numpy()
+
+
+def feature_rows(level: np.ndarray, rain: np.ndarray, ts: pd.DatetimeIndex) -> np.ndarray:
+    """(n, 29) features of one series in model order."""
+    level = np.asarray(level, dtype=np.float64)
+    rain = np.asarray(rain, dtype=np.float64)
+    mean = float(level.mean()) if len(level) else 0.0
+    cols = {}
+    for k in spec.LEVEL_LAGS:
+        cols[f"level_lag_{k}h"] = _lag(level, k, mean)
+    for k in spec.LEVEL_CHANGES:
+        prev = _lag(level, k, np.nan)
+        cols[f"level_change_{k}h"] = np.nan_to_num(level - prev, nan=0.0)
+    for n in spec.LEVEL_MEANS:
+        cols[f"level_mean_{n}h"] = _rolling(level, n, "mean")
+    for k in spec.RAIN_LAGS:
+        cols[f"rain_lag_{k}h"] = _lag(rain, k, 0.0)
+    for n in spec.RAIN_SUMS:
+        cols[f"rain_sum_{n}h"] = _rolling(rain, n, "sum")
+    month = np.asarray(ts.month)
+    monsoon = (month >= spec.MONSOON_MONTHS[0]) & (month <= spec.MONSOON_MONTHS[1])
+    heavy = rain > spec.HEAVY_RAIN_MM
+    cols["is_heavy_rain"] = heavy.astype(float)
+    cols["is_extreme_rain"] = (rain > spec.EXTREME_RAIN_MM).astype(float)
+    cols["hour"] = np.asarray(ts.hour, dtype=float)
+    cols["month"] = month.astype(float)
+    cols["is_monsoon"] = monsoon.astype(float)
+    cols["rain_when_high"] = np.where(level > spec.HIGH_LEVEL_FOR_RAIN_M, rain, 0.0)
+    cols["heavy_rain_monsoon"] = (heavy & monsoon).astype(float)
+    cols["is_above_normal"] = (level > spec.ABOVE_NORMAL_M).astype(float)
+    cols["is_above_watch"] = (level > spec.ABOVE_WATCH_M).astype(float)
+    return np.column_stack([cols[n] for n in spec.FEATURE_NAMES])

@@ -1,0 +1,278 @@
+"""A two-layer LSTM regressor in NumPy: forward pass, backpropagation through time, Adam.
+
+Architecture (38,081 parameters with 29 inputs): LSTM(64, full sequence,
+input and recurrent dropout 0.2) -> LSTM(32, last state, input dropout 0.2)
+-> Dense(32, ReLU) -> Dropout(0.3) -> Dense(16, ReLU) -> Dense(1).
+Training minimises mean squared error with Adam (lr 0.001), mini-batches of
+64 shuffled each epoch, early stopping after 10 epochs without a better
+validation loss (best weights restored) and halving the rate after 5 such
+epochs, down to 1e-6. Gates follow Hochreiter and Schmidhuber (1997) with a
+forget-gate bias of 1; Adam follows Kingma and Ba (2015).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class Spec:
+    n_features: int = 29
+    lstm1: int = 64
+    lstm2: int = 32
+    dense1: int = 32
+    dense2: int = 16
+    dropout: float = 0.2
+    recurrent_dropout: float = 0.2
+    dense_dropout: float = 0.3
+    learning_rate: float = 1e-3
+    batch_size: int = 64
+    max_epochs: int = 50
+    patience: int = 10
+    lr_patience: int = 5
+    lr_factor: float = 0.5
+    min_lr: float = 1e-6
+
+    def shapes(self) -> list[tuple[str, tuple[int, ...]]]:
+        d, h1, h2, a, b = self.n_features, self.lstm1, self.lstm2, self.dense1, self.dense2
+        return [
+            ("W1", (d, 4 * h1)), ("U1", (h1, 4 * h1)), ("b1", (4 * h1,)),
+            ("W2", (h1, 4 * h2)), ("U2", (h2, 4 * h2)), ("b2", (4 * h2,)),
+            ("D1", (h2, a)), ("c1", (a,)), ("D2", (a, b)), ("c2", (b,)),
+            ("D3", (b, 1)), ("c3", (1,)),
+        ]
+
+    def n_params(self) -> int:
+        return int(sum(np.prod(s) for _, s in self.shapes()))
+
+
+def _glorot(rng, shape):
+    limit = np.sqrt(6.0 / (shape[0] + shape[1]))
+    return rng.uniform(-limit, limit, size=shape)
+
+
+def _orthogonal(rng, shape):
+    a = rng.standard_normal((max(shape), min(shape)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q.T[: shape[0], : shape[1]] if shape[0] < shape[1] else q[: shape[0], : shape[1]]
+
+
+def init_params(spec: Spec, seed: int) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    p: dict[str, np.ndarray] = {}
+    for name, shape in spec.shapes():
+        if name.startswith("U"):
+            p[name] = _orthogonal(rng, shape)
+        elif name.startswith("b"):
+            hidden = shape[0] // 4
+            bias = np.zeros(shape)
+            bias[hidden: 2 * hidden] = 1.0
+            p[name] = bias
+        elif name.startswith("c"):
+            p[name] = np.zeros(shape)
+        else:
+            p[name] = _glorot(rng, shape)
+    return p
+
+
+def flatten(spec: Spec, p: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([p[n].ravel() for n, _ in spec.shapes()]).astype(np.float64)
+
+
+def unflatten(spec: Spec, flat, dtype=np.float64) -> dict[str, np.ndarray]:
+    flat = np.asarray(flat, dtype=dtype)
+    out, i = {}, 0
+    for name, shape in spec.shapes():
+        size = int(np.prod(shape))
+        out[name] = flat[i: i + size].reshape(shape)
+        i += size
+    return out
+
+
+def _sigmoid(x):
+    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+
+
+def _lstm_forward(x, W, U, b, mx, mh):
+    """x: (B, T, D). Returns hidden states (B, T, H) and a cache for backward."""
+    B, T, _ = x.shape
+    H = U.shape[0]
+    h = np.zeros((B, H), dtype=x.dtype)
+    c = np.zeros((B, H), dtype=x.dtype)
+    xs = x * mx[:, None, :] if mx is not None else x
+    zx = xs @ W + b
+    hs = np.empty((B, T, H), dtype=x.dtype)
+    cache = []
+    for t in range(T):
+        hp = h * mh if mh is not None else h
+        z = zx[:, t] + hp @ U
+        i = _sigmoid(z[:, :H])
+        f = _sigmoid(z[:, H: 2 * H])
+        g = np.tanh(z[:, 2 * H: 3 * H])
+        o = _sigmoid(z[:, 3 * H:])
+        c_prev = c
+        c = f * c_prev + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((hp, i, f, g, o, c_prev, tc))
+    return hs, (xs, cache)
+
+
+def _lstm_backward(dhs, W, U, mx, mh, cache):
+    xs, steps = cache
+    B, T, H = dhs.shape
+    dW = np.zeros_like(W)
+    dU = np.zeros_like(U)
+    db = np.zeros(W.shape[1], dtype=W.dtype)
+    dz_all = np.empty((B, T, 4 * H), dtype=W.dtype)
+    dh_next = np.zeros((B, H), dtype=W.dtype)
+    dc_next = np.zeros((B, H), dtype=W.dtype)
+    for t in range(T - 1, -1, -1):
+        hp, i, f, g, o, c_prev, tc = steps[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = np.concatenate(
+            [dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dc * i * (1 - g * g), do * o * (1 - o)],
+            axis=1,
+        )
+        dc_next = dc * f
+        dU += hp.T @ dz
+        dhp = dz @ U.T
+        dh_next = dhp * mh if mh is not None else dhp
+        dz_all[:, t] = dz
+    dW = np.einsum("btd,btk->dk", xs, dz_all)
+    db = dz_all.sum(axis=(0, 1))
+    dx = dz_all @ W.T
+    if mx is not None:
+        dx = dx * mx[:, None, :]
+    return dx, dW, dU, db
+
+
+def _mask(rng, shape, rate, dtype):
+    if rng is None or rate <= 0:
+        return None
+    keep = 1.0 - rate
+    return (rng.random(shape) < keep).astype(dtype) / keep
+
+
+def forward(spec: Spec, p, x, rng=None):
+    """Predictions (B,) and a cache; dropout is applied only when ``rng`` is given."""
+    B = x.shape[0]
+    dt = x.dtype
+    m1x = _mask(rng, (B, spec.n_features), spec.dropout, dt)
+    m1h = _mask(rng, (B, spec.lstm1), spec.recurrent_dropout, dt)
+    m2x = _mask(rng, (B, spec.lstm1), spec.dropout, dt)
+    m2h = _mask(rng, (B, spec.lstm2), spec.recurrent_dropout, dt)
+    h1, c1 = _lstm_forward(x, p["W1"], p["U1"], p["b1"], m1x, m1h)
+    h2, c2 = _lstm_forward(h1, p["W2"], p["U2"], p["b2"], m2x, m2h)
+    last = h2[:, -1]
+    a1 = np.maximum(last @ p["D1"] + p["c1"], 0)
+    md = _mask(rng, a1.shape, spec.dense_dropout, dt)
+    a1d = a1 * md if md is not None else a1
+    a2 = np.maximum(a1d @ p["D2"] + p["c2"], 0)
+    y = (a2 @ p["D3"] + p["c3"])[:, 0]
+    cache = (x, h1, c1, h2, c2, last, a1, md, a1d, a2, (m1x, m1h, m2x, m2h))
+    return y, cache
+
+
+def backward(spec: Spec, p, cache, dy):
+    x, h1, c1, h2, c2, last, a1, md, a1d, a2, masks = cache
+    m1x, m1h, m2x, m2h = masks
+    g = {}
+    dy = dy[:, None]
+    g["D3"] = a2.T @ dy
+    g["c3"] = dy.sum(0)
+    da2 = (dy @ p["D3"].T) * (a2 > 0)
+    g["D2"] = a1d.T @ da2
+    g["c2"] = da2.sum(0)
+    da1 = da2 @ p["D2"].T
+    if md is not None:
+        da1 = da1 * md
+    da1 = da1 * (a1 > 0)
+    g["D1"] = last.T @ da1
+    g["c1"] = da1.sum(0)
+    dlast = da1 @ p["D1"].T
+    dh2 = np.zeros_like(h2)
+    dh2[:, -1] = dlast
+    dh1, g["W2"], g["U2"], g["b2"] = _lstm_backward(dh2, p["W2"], p["U2"], m2x, m2h, c2)
+    _, g["W1"], g["U1"], g["b1"] = _lstm_backward(dh1, p["W1"], p["U1"], m1x, m1h, c1)
+    return g
+
+
+def loss_and_grads(spec: Spec, p, x, y, rng=None):
+    pred, cache = forward(spec, p, x, rng)
+    err = pred - y
+    loss = float(np.mean(err * err))
+    grads = backward(spec, p, cache, 2.0 * err / len(y))
+    return loss, grads
+
+
+def predict(spec: Spec, p, x, batch: int = 1024) -> np.ndarray:
+    if len(x) == 0:
+        return np.zeros(0)
+    return np.concatenate([forward(spec, p, x[i: i + batch])[0] for i in range(0, len(x), batch)])
+
+
+def mse(spec: Spec, p, x, y) -> float:
+    if len(x) == 0:
+        return float("nan")
+    pred = predict(spec, p, x)
+    return float(np.mean((pred - y) ** 2))
+
+
+@dataclass
+class FitResult:
+    params: dict
+    epochs: int
+    best_val_loss: float
+    history: list = field(default_factory=list)
+
+
+def fit(spec: Spec, x_train, y_train, x_val, y_val, seed: int = 0, dtype=np.float32) -> FitResult:
+    """Train from new weights; returns the best-validation weights and the loss history."""
+    rng = np.random.default_rng(seed + 1)
+    p = {k: v.astype(dtype) for k, v in init_params(spec, seed).items()}
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(val) for k, val in p.items()}
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    lr = spec.learning_rate
+    step = 0
+    x_train = x_train.astype(dtype)
+    y_train = y_train.astype(dtype)
+    x_val = x_val.astype(dtype)
+    y_val = y_val.astype(dtype)
+    best, best_p, wait, lr_wait, history = np.inf, {k: a.copy() for k, a in p.items()}, 0, 0, []
+    epochs = 0
+    for epoch in range(spec.max_epochs):
+        epochs = epoch + 1
+        order = rng.permutation(len(x_train))
+        losses = []
+        for s in range(0, len(order), spec.batch_size):
+            idx = order[s: s + spec.batch_size]
+            loss, grads = loss_and_grads(spec, p, x_train[idx], y_train[idx], rng)
+            losses.append(loss)
+            step += 1
+            for k in p:
+                m[k] = b1 * m[k] + (1 - b1) * grads[k]
+                v[k] = b2 * v[k] + (1 - b2) * grads[k] * grads[k]
+                mh = m[k] / (1 - b1 ** step)
+                vh = v[k] / (1 - b2 ** step)
+                p[k] = p[k] - (lr * mh / (np.sqrt(vh) + eps)).astype(dtype)
+        val = mse(spec, p, x_val, y_val) if len(x_val) else float(np.mean(losses))
+        history.append((float(np.mean(losses)) if losses else float("nan"), val))
+        if val < best:
+            best, best_p, wait, lr_wait = val, {k: a.copy() for k, a in p.items()}, 0, 0
+        else:
+            wait += 1
+            lr_wait += 1
+            if lr_wait >= spec.lr_patience:
+                lr = max(lr * spec.lr_factor, spec.min_lr)
+                lr_wait = 0
+            if wait >= spec.patience:
+                break
+    return FitResult(best_p, epochs, float(best), history)

@@ -1,0 +1,179 @@
+"""Per-gauge forecaster training, scoring and recursive forecasting on executors.
+
+Each gauge's model is fitted inside ``groupBy('station_code').applyInPandas``
+from its scaled feature rows (29 doubles each); the 72-row sequences are
+sliced inside the task with ``sliding_window_view`` rather than shipped,
+which would be 72 times larger. Forecasting cogroups each gauge's newest
+rows with its stored model, so only a bounded tail of every series and one
+weight vector per gauge cross the Arrow boundary.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riverline.models import featurize, lstm
+from riverline.operators.features import FEATURE_NAMES
+from riverline.operators.readings import MIN_TRAIN_ROWS, SEQUENCE_LENGTH
+from riverline.operators.training import TRAIN_FRACTION, VALIDATION_FRACTION
+from riverline.session import ship_package
+
+FIT_SCHEMA = T.StructType([
+    T.StructField("station_code", T.StringType()),
+    T.StructField("train_samples", T.LongType()),
+    T.StructField("validation_samples", T.LongType()),
+    T.StructField("test_samples", T.LongType()),
+    T.StructField("epochs", T.IntegerType()),
+    T.StructField("best_val_loss", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("test_sample_no", T.ArrayType(T.LongType())),
+    T.StructField("test_seq", T.ArrayType(T.LongType())),
+    T.StructField("test_actual", T.ArrayType(T.DoubleType())),
+    T.StructField("test_prediction", T.ArrayType(T.DoubleType())),
+])
+
+STEP_SCHEMA = T.StructType([
+    T.StructField("station_code", T.StringType()),
+    T.StructField("hour_ahead", T.IntegerType()),
+    T.StructField("raw", T.DoubleType()),
+    T.StructField("latest_ts", T.TimestampNTZType()),
+    T.StructField("latest_level", T.DoubleType()),
+])
+
+
+def gauge_seed(station: str, seed: int) -> int:
+    """A stable per-gauge seed, so equal seeds give equal models."""
+    return (zlib.crc32(station.encode("utf-8")) + seed) % (2 ** 31)
+
+
+def split_sizes(n: int) -> tuple[int, int, int]:
+    """Train, validation and test sample counts (fractions of n, truncated in float)."""
+    n_train = int(math.floor(n * TRAIN_FRACTION))
+    n_val = int(math.floor(n * VALIDATION_FRACTION))
+    return n_train, n_val, n - n_train - n_val
+
+
+def _windows(x: np.ndarray, length: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(x, (length, x.shape[1]))[:, 0][:-1]
+
+
+def make_fit(spec: lstm.Spec, seed: int, length: int = SEQUENCE_LENGTH, min_rows: int = MIN_TRAIN_ROWS):
+    """The grouped function fitting one gauge's model from its scaled rows."""
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("rn")
+        n_rows = len(pdf)
+        if n_rows < min_rows:
+            return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
+        station = str(pdf["station_code"].iloc[0])
+        x = np.stack(pdf["scaled_features"].to_numpy()).astype(np.float32)
+        y = pdf["scaled_level"].to_numpy(dtype=np.float32)
+        win = _windows(x, length)
+        labels = y[length:]
+        n = len(labels)
+        n_train, n_val, n_test = split_sizes(n)
+        tr, va = slice(0, n_train), slice(n_train, n_train + n_val)
+        te = slice(n_train + n_val, n)
+        result = lstm.fit(
+            spec, win[tr], labels[tr], win[va], labels[va], seed=gauge_seed(station, seed)
+        )
+        pred = lstm.predict(spec, result.params, np.ascontiguousarray(win[te]))
+        sample_no = np.arange(1, n + 1, dtype=np.int64)[te]
+        return pd.DataFrame({
+            "station_code": [station],
+            "train_samples": [n_train], "validation_samples": [n_val], "test_samples": [n_test],
+            "epochs": [result.epochs], "best_val_loss": [result.best_val_loss],
+            "weights": [lstm.flatten(spec, result.params).tolist()],
+            "test_sample_no": [sample_no.tolist()],
+            "test_seq": [pdf["seq"].to_numpy()[length:][te].astype(np.int64).tolist()],
+            "test_actual": [pdf["level"].to_numpy()[length:][te].astype(float).tolist()],
+            "test_prediction": [pred.astype(float).tolist()],
+        })
+
+    return fit_group
+
+
+def fit_gauges(numbered_scaled: DataFrame, spec: lstm.Spec, seed: int = 0) -> DataFrame:
+    """One fitted model per gauge with enough rows; ``numbered_scaled`` carries ``rn``."""
+    ship_package(numbered_scaled.sparkSession)
+    cols = numbered_scaled.select("station_code", "rn", "seq", "level", "scaled_features", "scaled_level")
+    return cols.groupBy("station_code").applyInPandas(make_fit(spec, seed), FIT_SCHEMA)
+
+
+def test_scores(fitted: DataFrame, stats: DataFrame) -> DataFrame:
+    """Held-out one-step predictions in metres (not clamped) with the actual levels."""
+    z = fitted.select(
+        "station_code",
+        F.explode(F.arrays_zip("test_sample_no", "test_seq", "test_actual", "test_prediction")).alias("t"),
+    ).join(stats.select("station_code", "level_mean", "level_sd"), "station_code")
+    return z.select(
+        "station_code",
+        F.col("t.test_sample_no").alias("sample_no"),
+        F.col("t.test_seq").alias("seq"),
+        F.col("t.test_actual").alias("actual"),
+        (F.col("t.test_prediction") * F.col("level_sd") + F.col("level_mean")).alias("prediction"),
+    )
+
+
+def make_recursive(spec: lstm.Spec, hours: int, length: int = SEQUENCE_LENGTH):
+    """The cogrouped function forecasting ``hours`` steps for one gauge."""
+
+    def run(tail: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if tail.empty or model.empty or len(tail) < length:
+            return pd.DataFrame(columns=[f.name for f in STEP_SCHEMA.fields])
+        tail = tail.sort_values(["ts", "seq"])
+        m = model.iloc[0]
+        params = lstm.unflatten(spec, m["weights"])
+        mean = np.asarray(m["feature_mean"], dtype=float)
+        sd = np.asarray(m["feature_sd"], dtype=float)
+        lmean, lsd = float(m["level_mean"]), float(m["level_sd"])
+        last_ts = pd.Timestamp(tail["ts"].iloc[-1])
+        last_level = float(tail["level"].iloc[-1])
+        # Step 1 uses the newest rows' full-history features.
+        window = np.stack(tail["features"].to_numpy()[-length:])
+        level = list(tail["level"].to_numpy(dtype=float)[-(length + 1):])
+        rain = list(tail["rain"].to_numpy(dtype=float)[-(length + 1):])
+        times = list(pd.to_datetime(tail["ts"]).iloc[-(length + 1):])
+        out = []
+        for h in range(1, hours + 1):
+            x = ((window - mean) / sd)[None, :, :]
+            raw = float(lstm.predict(spec, params, x)[0]) * lsd + lmean
+            out.append((h, raw))
+            value = min(max(raw, 0.1), 12.0)
+            level.append(value)
+            rain.append(0.0)
+            times.append(last_ts + pd.Timedelta(hours=h))
+            level, rain, times = level[-(length + 1):], rain[-(length + 1):], times[-(length + 1):]
+            feats = featurize.feature_rows(np.array(level), np.array(rain), pd.DatetimeIndex(times))
+            window = feats[-length:]
+        return pd.DataFrame({
+            "station_code": [str(tail["station_code"].iloc[0])] * hours,
+            "hour_ahead": [h for h, _ in out],
+            "raw": [r for _, r in out],
+            "latest_ts": [last_ts] * hours,
+            "latest_level": [last_level] * hours,
+        })
+
+    return run
+
+
+def recursive_steps(tail: DataFrame, models: DataFrame, spec: lstm.Spec, hours: int = 6) -> DataFrame:
+    """Raw recursive predictions per gauge and step, from each gauge's newest rows and model.
+
+    ``tail`` holds the newest rows (73 or more) of each gauge with level,
+    rain, ts, seq and the unscaled ``features`` vector.
+    """
+    ship_package(tail.sparkSession)
+    t = tail.select("station_code", "ts", "seq", "level", "rain", "features")
+    m = models.select("station_code", "weights", "feature_mean", "feature_sd", "level_mean", "level_sd")
+    return (
+        t.groupBy("station_code").cogroup(m.groupBy("station_code"))
+        .applyInPandas(make_recursive(spec, hours), STEP_SCHEMA)
+    )

@@ -151,3 +151,52 @@ def model_grade(spark: SparkSession, folder: str) -> DataFrame:
     from riverline.operators import training as tr
 
     return tr.model_grade(tr.regression_metrics(tr.persistence_scores(gauge_readings(spark, folder))))
+
+
+def run_gauge_load(spark: SparkSession, lines: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Load gauge lines into a de-duplicated, date-partitioned reading table.
+
+    Lines without a valid time ('bad time') or numeric level ('bad level')
+    go to ``quarantine``. Per (gauge, time) the line with the smallest line
+    number wins. Both outputs are overwritten whole, so a repeated or
+    interrupted load ends in the same table.
+    """
+    t = rd.typed_lines(lines)
+    reason = F.when(F.col("ts").isNull(), "bad time").when(F.col("level").isNull(), "bad level")
+    bad = lines.join(t.filter(reason.isNotNull()).select("line_no", reason.alias("reason")), "line_no")
+    bad.write.mode("overwrite").parquet(quarantine)
+    clean = rd.clean_readings(lines)
+    first = clean.groupBy("station_code", "ts").agg(
+        F.min_by(F.struct("level", "rain", "seq"), "seq").alias("_f")
+    ).select("station_code", "ts", "_f.level", "_f.rain", "_f.seq", F.to_date("ts").alias("date"))
+    first.repartition("date").write.mode("overwrite").partitionBy("date").parquet(target)
+    return spark.read.parquet(target).select("station_code", "ts", "level", "rain", "seq", "date")
+
+
+def load_gauge_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The gauge history load job, written to a new table."""
+    from riverline.session import new_work_dir
+    from riverline.sources.store import child
+
+    work = new_work_dir(spark, "gauge-load")
+    return run_gauge_load(spark, gauge_lines(spark, folder), child(work, "readings"), child(work, "quarantine"))
+
+
+def write_feature_table(spark: SparkSession, readings: DataFrame, path: str) -> DataFrame:
+    """Write the 29 named features per reading, one folder per gauge.
+
+    Dynamic partition overwrite replaces only the gauges present in
+    ``readings``; other gauges' features stay as written.
+    """
+    table = feat.feature_table(readings)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table.write.mode("overwrite").partitionBy("station_code").parquet(path)
+    return spark.read.parquet(path).select(*table.columns)
+
+
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature job: every gauge's named features written as a table."""
+    from riverline.session import new_work_dir
+    from riverline.sources.store import child
+
+    return write_feature_table(spark, gauge_readings(spark, folder), child(new_work_dir(spark, "features"), "table"))

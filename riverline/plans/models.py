@@ -1,0 +1,205 @@
+"""Forecaster queries and the production forecast job.
+
+The registered queries train with a small epoch budget (``DEFAULT_EPOCHS``)
+so that they finish in minutes; the architecture, optimiser, batch size,
+splits and early-stopping rules are those of the full specification, and
+``max_epochs=50`` restores its full budget.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riverline.functions.bands import grade
+from riverline.models.lstm import Spec
+from riverline.operators import forecasts as fc
+from riverline.operators import forecaster as fz
+from riverline.operators import readings as rd
+from riverline.operators import training as tr
+from riverline.operators.features import FEATURE_NAMES, feature_table
+from riverline.operators.readings import MIN_PIPELINE_ROWS, SEQUENCE_LENGTH
+from riverline.operators.runs import retrain_due
+from riverline.operators.series import own_rows
+from riverline.plans.forecasts import DEFAULT_AS_OF, write_forecasts
+from riverline.plans.gauge import gauge_lines
+from riverline.session import new_work_dir
+from riverline.sources import models as ms
+from riverline.sources import store
+from riverline.sources.tables import read_table
+
+DEFAULT_EPOCHS = 3
+HORIZON = 6
+
+
+class Prepared:
+    """A gauge history turned into staged features, scalers and numbered scaled rows."""
+
+    def __init__(self, spark: SparkSession, readings: DataFrame, work: str):
+        table = feature_table(readings)
+        self.table = store.stage(spark, table, store.child(work, "features"))
+        self.stats = store.stage(spark, tr.scaler_stats(self.table), store.child(work, "scalers"))
+        scaled = tr.scale(self.table, self.stats)
+        self.rows = own_rows(tr.numbered(scaled))
+        self.counts = readings.groupBy("station_code").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _spec(max_epochs: int) -> Spec:
+    return Spec(max_epochs=max_epochs)
+
+
+def fit_and_stage(spark: SparkSession, prep: Prepared, spec: Spec, work: str, seed: int = 0,
+                  gauges: DataFrame | None = None) -> DataFrame:
+    rows = prep.rows if gauges is None else prep.rows.join(gauges, "station_code", "left_semi")
+    return store.stage(spark, fz.fit_gauges(rows, spec, seed), store.child(work, "fitted"))
+
+
+def _prepare(spark: SparkSession, folder: str, name: str):
+    work = new_work_dir(spark, name)
+    readings = rd.clean_readings(gauge_lines(spark, folder))
+    return work, readings, Prepared(spark, readings, work)
+
+
+def train_forecasters(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """Fit one forecaster per gauge with enough rows; save models and log the runs."""
+    work, _, prep = _prepare(spark, folder, "train")
+    fitted = fit_and_stage(spark, prep, _spec(max_epochs), work, seed)
+    ms.save_models(spark, store.child(work, "models"), fitted, prep.stats)
+    log_training(spark, fitted, store.child(work, "run_log"))
+    return fitted.select("station_code", "train_samples", "validation_samples", "test_samples",
+                         "epochs", "best_val_loss")
+
+
+def log_training(spark: SparkSession, fitted: DataFrame, path: str) -> None:
+    """Append a training record per fitted gauge to the run log."""
+    fitted.select(
+        F.abs(F.xxhash64("station_code", F.localtimestamp())).alias("run_id"),
+        "station_code", F.lit("training").alias("kind"), F.localtimestamp().alias("run_at"),
+        (F.col("train_samples") + F.col("validation_samples") + F.col("test_samples") + SEQUENCE_LENGTH)
+        .cast("bigint").alias("data_count"),
+        F.lit(SEQUENCE_LENGTH).alias("sequence_length"), F.lit(29).alias("feature_count"),
+        F.lit(None).cast("int").alias("forecast_interval_hours"),
+    ).write.mode("append").parquet(path)
+
+
+def score_sequences(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """Held-out one-step predictions in metres of each trained gauge's model."""
+    work, _, prep = _prepare(spark, folder, "score")
+    fitted = fit_and_stage(spark, prep, _spec(max_epochs), work, seed)
+    return fz.test_scores(fitted, prep.stats)
+
+
+def evaluate_forecasters(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """Test RMSE, MAE, R-squared and grade of each trained gauge's model."""
+    scores = score_sequences(spark, folder, max_epochs, seed)
+    m = tr.regression_metrics(scores)
+    return m.select("station_code", F.col("n").alias("n_test"), "rmse", "mae", "r2", grade("r2").alias("grade"))
+
+
+def model_store(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """The loadable model versions after training (weights omitted)."""
+    work, _, prep = _prepare(spark, folder, "models")
+    spec = _spec(max_epochs)
+    fitted = fit_and_stage(spark, prep, spec, work, seed)
+    path = store.child(work, "models")
+    ms.save_models(spark, path, fitted, prep.stats)
+    loaded = ms.load_models(spark, path, spec.n_params())
+    return loaded.select(
+        "station_code", "version", "feature_names", "sequence_length", "feature_mean", "feature_sd",
+        "level_mean", "level_sd", F.lit(True).alias("weights_complete"),
+    )
+
+
+def tails(prep: Prepared, k: int = SEQUENCE_LENGTH + 1) -> DataFrame:
+    """Each gauge's newest ``k`` rows with their unscaled feature vectors."""
+    vec = F.array(*[F.col(n).cast("double") for n in FEATURE_NAMES])
+    top = rd.last_n_readings(prep.table, k).select("station_code", "seq")
+    return prep.table.join(top, ["station_code", "seq"], "left_semi").select(
+        "station_code", "ts", "seq", "level", "rain", vec.alias("features")
+    )
+
+
+def forecast_with(spark: SparkSession, prep: Prepared, models: DataFrame, spec: Spec,
+                  hours: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """Clamped, dated and banded recursive forecasts of every gauge with a model."""
+    enough = prep.counts.filter(F.col("rows") >= SEQUENCE_LENGTH).select("station_code")
+    steps = fz.recursive_steps(tails(prep), models.join(enough, "station_code", "left_semi"), spec, hours)
+    return fc.finalize_forecast(steps), steps.select("station_code", "latest_ts", "latest_level").distinct()
+
+
+def recursive_forecast(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """Six-hour recursive forecast per gauge from its trained model."""
+    work, _, prep = _prepare(spark, folder, "recursive")
+    spec = _spec(max_epochs)
+    fitted = fit_and_stage(spark, prep, spec, work, seed)
+    path = store.child(work, "models")
+    ms.save_models(spark, path, fitted, prep.stats)
+    final, _ = forecast_with(spark, prep, ms.load_models(spark, path, spec.n_params()), spec)
+    return final.select("station_code", "hour_ahead", "forecast_value", "forecast_datetime", "alert_level")
+
+
+def run_production(
+    spark: SparkSession, lines: DataFrame, log: DataFrame, model_path: str, forecast_path: str,
+    log_path: str, work: str, as_of=DEFAULT_AS_OF, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0,
+) -> DataFrame:
+    """The forecast job: decide per gauge, train or reuse, forecast, save, log.
+
+    A gauge without a loadable model is trained when it has enough rows; a
+    gauge whose model loads is retrained only when a retrain is due. Short
+    gauges get a status and never stop the others.
+    """
+    spec = _spec(max_epochs)
+    readings = rd.clean_readings(lines)
+    prep = Prepared(spark, readings, work)
+    loaded = ms.load_models(spark, model_path, spec.n_params()).select("station_code").withColumn("_has", F.lit(True))
+    counts = rd.dataset_summary(lines).select("station_code", "level_count")
+    fc_due = retrain_due(counts, log, as_of).select("station_code", "due")
+    plan = (
+        lines.select("station_code").distinct()
+        .join(prep.counts, "station_code", "left")
+        .join(loaded, "station_code", "left")
+        .join(fc_due, "station_code", "left")
+        .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
+    )
+    action = (
+        F.when(F.col("_has").isNotNull() & ~F.coalesce(F.col("due"), F.lit(False)), "reused")
+        .when(F.col("rows") >= MIN_PIPELINE_ROWS, "trained")
+        .when(F.col("_has").isNotNull(), "reused")
+        .otherwise("skipped")
+    )
+    plan = store.stage(spark, plan.withColumn("action", action).select("station_code", "rows", "action"),
+                       store.child(work, "plan"))
+    to_train = plan.filter(F.col("action") == "trained").select("station_code")
+    fitted = fit_and_stage(spark, prep, spec, work, seed, to_train)
+    ms.save_models(spark, model_path, fitted, prep.stats)
+    log_training(spark, fitted, log_path)
+    models = ms.load_models(spark, model_path, spec.n_params()).join(
+        plan.filter(F.col("action") != "skipped"), "station_code", "left_semi"
+    )
+    final, latest = forecast_with(spark, prep, models, spec)
+    records = fc.forecast_records(final, latest)
+    written = write_forecasts(spark, records, forecast_path)
+    counts_written = written.groupBy("station_code").agg(F.count(F.lit(1)).alias("_f"))
+    counts_written = store.stage(spark, counts_written, store.child(work, "written"))
+    counts_written.select(
+        F.abs(F.xxhash64("station_code", F.localtimestamp(), F.lit("forecast"))).alias("run_id"),
+        "station_code", F.lit("forecast").alias("kind"), F.localtimestamp().alias("run_at"),
+        F.lit(None).cast("bigint").alias("data_count"), F.lit(None).cast("int").alias("sequence_length"),
+        F.lit(None).cast("int").alias("feature_count"), F.lit(HORIZON).alias("forecast_interval_hours"),
+    ).write.mode("append").parquet(log_path)
+    out = plan.join(counts_written, "station_code", "left")
+    return out.select(
+        "station_code", "rows", "action",
+        F.when(F.col("action") == "skipped", "not enough data").alias("reason"),
+        F.coalesce(F.col("_f"), F.lit(0)).cast("int").alias("forecasts"),
+    )
+
+
+def production_forecast(spark: SparkSession, folder: str, max_epochs: int = DEFAULT_EPOCHS, seed: int = 0) -> DataFrame:
+    """The forecast job over the landed history and run log, with an empty model store."""
+    work = new_work_dir(spark, "production")
+    return run_production(
+        spark, gauge_lines(spark, folder), read_table(spark, folder, "run_log"),
+        store.child(work, "models"), store.child(work, "forecasts"), store.child(work, "run_log"),
+        store.child(work, "run"), max_epochs=max_epochs, seed=seed,
+    )

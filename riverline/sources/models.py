@@ -1,0 +1,66 @@
+"""The model store: one append-only row per gauge and version.
+
+A version holds the flattened weights, both scalers and the feature list;
+loading picks each gauge's highest version whose parts are all present, so
+a partly written version is never used.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riverline.operators.features import FEATURE_NAMES
+from riverline.operators.readings import SEQUENCE_LENGTH
+from riverline.sources.store import _exists
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("station_code", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("feature_names", T.ArrayType(T.StringType())),
+    T.StructField("sequence_length", T.IntegerType()),
+    T.StructField("feature_mean", T.ArrayType(T.DoubleType())),
+    T.StructField("feature_sd", T.ArrayType(T.DoubleType())),
+    T.StructField("level_mean", T.DoubleType()),
+    T.StructField("level_sd", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+
+def complete(n_params: int):
+    """Whether a stored version has weights of the right size, both scalers and the feature list."""
+    return (
+        F.col("weights").isNotNull() & (F.size("weights") == n_params)
+        & F.col("feature_mean").isNotNull() & F.col("feature_sd").isNotNull()
+        & F.col("level_mean").isNotNull() & F.col("level_sd").isNotNull()
+        & F.col("feature_names").isNotNull()
+    )
+
+
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    if not _exists(spark, path):
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+
+
+def save_models(spark: SparkSession, path: str, fitted: DataFrame, stats: DataFrame) -> None:
+    """Append a new version per fitted gauge: weights, scalers and feature list together."""
+    current = read_models(spark, path).groupBy("station_code").agg(F.max("version").alias("_v"))
+    rows = fitted.select("station_code", "weights").join(stats, "station_code").join(
+        current, "station_code", "left"
+    )
+    rows.select(
+        "station_code",
+        (F.coalesce("_v", F.lit(0)) + 1).cast("int").alias("version"),
+        F.array(*[F.lit(n) for n in FEATURE_NAMES]).alias("feature_names"),
+        F.lit(SEQUENCE_LENGTH).alias("sequence_length"),
+        "feature_mean", "feature_sd", "level_mean", "level_sd", "weights",
+    ).write.mode("append").parquet(path)
+
+
+def load_models(spark: SparkSession, path: str, n_params: int) -> DataFrame:
+    """Each gauge's newest complete version."""
+    m = read_models(spark, path).filter(complete(n_params))
+    newest = m.groupBy("station_code").agg(F.max("version").alias("version"))
+    return m.join(newest, ["station_code", "version"], "left_semi")
