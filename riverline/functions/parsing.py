@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters removed from both ends of ids and numbers: space, tab, newline,
+# carriage return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\f"
 # A reading time: date and time separated by 'T' or a space, optionally
 # followed by a fraction of a second and/or a zone offset (which is dropped,
 # never applied).
@@ -30,7 +33,7 @@ FEED_ZONE_OFFSET_SECONDS = 5 * 3600 + 30 * 60
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_decimal(col: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverline.sources.tables import spread
+
 REQUIRED_COLUMNS = ("date_level", "level")
 OPTIONAL_COLUMNS = ("rain", "date_rain")
 LINE_COLUMNS = ("line_no", "station_code", "date_level", "level", "rain", "date_rain")
@@ -44,4 +46,4 @@ def read_gauge_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    return select_gauge_lines(raw)
+    return spread(select_gauge_lines(raw))

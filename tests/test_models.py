@@ -1,0 +1,114 @@
+"""Forecaster: gradients, determinism, learning, store round trip, feature agreement."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from riverline.models import featurize, lstm
+from riverline.operators import features as feat
+from riverline.operators.forecaster import split_sizes
+
+
+def test_parameter_count_matches_specification():
+    assert lstm.Spec().n_params() == 38081
+
+
+def test_gradients_match_finite_differences():
+    spec = lstm.Spec(n_features=3, lstm1=4, lstm2=3, dense1=5, dense2=4)
+    p = lstm.init_params(spec, 0)
+    rng = np.random.default_rng(1)
+    x, y = rng.standard_normal((4, 5, 3)), rng.standard_normal(4)
+    _, g = lstm.loss_and_grads(spec, p, x, y)
+    worst = 0.0
+    for k in p:
+        for idx in list(np.ndindex(p[k].shape))[:12]:
+            old = p[k][idx]
+            p[k][idx] = old + 1e-6
+            hi, _ = lstm.loss_and_grads(spec, p, x, y)
+            p[k][idx] = old - 1e-6
+            lo, _ = lstm.loss_and_grads(spec, p, x, y)
+            p[k][idx] = old
+            num = (hi - lo) / 2e-6
+            worst = max(worst, abs(num - g[k][idx]) / max(1e-8, abs(num) + abs(g[k][idx])))
+    assert worst < 1e-4
+
+
+def _periodic(n=400, seed=3):
+    """A made-up daily-cycle level with noise, used only to check learning."""
+    rng = np.random.default_rng(seed)
+    t = np.arange(n)
+    return 2 + np.sin(2 * np.pi * t / 24) + 0.05 * rng.standard_normal(n)
+
+
+def test_same_seed_same_model_and_it_learns():
+    raw = _periodic()
+    level = (raw - raw.mean()) / raw.std()
+    x = np.lib.stride_tricks.sliding_window_view(level, 12)[:-1][:, :, None]
+    y = level[12:]
+    spec = lstm.Spec(n_features=1, lstm1=8, lstm2=4, dense1=8, dense2=4, max_epochs=40,
+                     dropout=0, recurrent_dropout=0, dense_dropout=0, learning_rate=0.01)
+    n = len(y)
+    tr, va = slice(0, int(n * 0.7)), slice(int(n * 0.7), int(n * 0.85))
+    te = slice(int(n * 0.85), n)
+    a = lstm.fit(spec, x[tr], y[tr], x[va], y[va], seed=7)
+    b = lstm.fit(spec, x[tr], y[tr], x[va], y[va], seed=7)
+    assert np.allclose(lstm.flatten(spec, a.params), lstm.flatten(spec, b.params))
+    pred = lstm.predict(spec, a.params, x[te].astype(np.float32))
+    model_mse = float(np.mean((pred - y[te]) ** 2))
+    repeat_mse = float(np.mean((x[te][:, -1, 0] - y[te]) ** 2))
+    assert model_mse < repeat_mse
+
+
+def test_split_sizes_truncate_in_floating_point():
+    assert split_sizes(90) == (62, 13, 15)
+
+
+def test_numpy_features_agree_with_spark(spark):
+    rng = np.random.default_rng(5)
+    n = 80
+    base = dt.datetime(2024, 6, 1)
+    rows = [("g", base + dt.timedelta(hours=i), float(round(rng.uniform(0, 8), 3)),
+             float(round(rng.choice([0, 0, 12, 30]), 1)), i) for i in range(n)]
+    df = spark.createDataFrame(rows, "station_code string, ts timestamp_ntz, level double, rain double, seq bigint")
+    spark_rows = feat.feature_table(df).orderBy("seq").toPandas()
+    got = featurize.feature_rows(
+        np.array([r[2] for r in rows]), np.array([r[3] for r in rows]),
+        pd.DatetimeIndex([r[1] for r in rows]),
+    )
+    want = spark_rows[feat.FEATURE_NAMES].to_numpy(dtype=float)
+    assert np.allclose(got, want, atol=1e-9)
+
+
+def test_store_loads_only_complete_versions(spark):
+    from riverline.session import new_work_dir
+    from riverline.sources import models as ms
+    from riverline.sources.store import child
+
+    path = child(new_work_dir(spark, "store-test"), "models")
+    spec = lstm.Spec()
+    good = [0.0] * spec.n_params()
+    rows = [
+        ("g", 1, feat.FEATURE_NAMES, 72, [0.0] * 29, [1.0] * 29, 1.0, 1.0, good),
+        ("g", 2, feat.FEATURE_NAMES, 72, [0.0] * 29, None, 1.0, 1.0, good),
+        ("h", 1, feat.FEATURE_NAMES, 72, [0.0] * 29, [1.0] * 29, 1.0, 1.0, good[:10]),
+    ]
+    spark.createDataFrame(rows, ms.MODEL_SCHEMA).write.parquet(path)
+    loaded = ms.load_models(spark, path, spec.n_params()).collect()
+    assert [(r.station_code, r.version) for r in loaded] == [("g", 1)]
+
+
+@pytest.mark.slow
+def test_recursive_forecast_laws(spark, sf_small):
+    from riverline.plans import models
+
+    out = models.recursive_forecast(spark, sf_small, max_epochs=1).collect()
+    assert out
+    for r in out:
+        assert 0.1 <= r.forecast_value <= 12.0
+        want = "normal" if r.forecast_value < 5 else "watch" if r.forecast_value < 6 else "warning" if r.forecast_value < 9 else "critical"
+        assert r.alert_level == want
