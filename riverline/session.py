@@ -17,21 +17,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up locally when unset."""
+    """The shared checkpoint folder of the session, set up in a private folder when a local session has none."""
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{_CHECKPOINT_KEY} must name a shared folder on a cluster session"
-            )
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"{_CHECKPOINT_KEY} must name a shared folder on a cluster session")
         root = tempfile.mkdtemp(prefix="riverline-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(root)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
