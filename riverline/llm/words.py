@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES, SLICE_TEXTS = 2_000_000, 4000
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -33,6 +33,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1)
+        last = min(last, first + SLICE_TEXTS, len(column))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -44,17 +45,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words with ASCII capitals lowered, and the first word of each text (one more at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; no word crosses from one text into the next."""
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[1:-1][offsets[1:-1] < len(data)]
     begins[edges] = inside[edges]
-    ends = np.flatnonzero(np.append(begins[1:] | ~inside[1:], True) & inside) + 1
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins), np.flatnonzero(np.append(begins[1:] | ~inside[1:], True) & inside) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words with ASCII capitals lowered, and the first word of each text (one more at the end)."""
+    starts, ends = word_spans(data, offsets)
+    if not len(starts):
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     powers = np.full(len(data), _BASE, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
@@ -63,8 +70,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers[:] = np.uint64(_INVERSE)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    hashes = mixed((sums[ends] - sums[starts]) * powers[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * powers[starts]), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(hashes: np.ndarray, firsts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
