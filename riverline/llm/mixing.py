@@ -90,3 +90,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
     mixed = mix_sources(sized)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them (up to ``MOST_COPIES`` times), with all their columns.
+
+    Rows with equal ``doc_id`` and ``text`` are drawn together.
+    """
+    row = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    slim = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "source", word_count(F.col("text")).alias("size"))
+    taken = stored(mix_sources(stored(slim.dropDuplicates(["row_key"]), "document-sizes")).where("copies > 0").select("row_key", "copies"), "taken-copies")
+    repeated = row.join(taken, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

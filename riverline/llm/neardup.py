@@ -252,3 +252,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents on two-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), words=2)
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` without near duplicates of documents with a smaller ``doc_id``; all columns stay.
+
+    Rows without words have no duplicates and stay, and so do rows that
+    repeat a kept ``doc_id``.
+    """
+    found = near_duplicates(docs, words, percent)
+    kept = stored(found.where("kept").select("doc_id").distinct(), "kept-documents")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
