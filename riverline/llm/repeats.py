@@ -19,7 +19,7 @@ PASSAGE = 100
 GRAM = 24
 #: Size of the filter of repeated names. A fuller filter lets more through, and the suffix arrays drop it.
 FILTER_BITS = 2**27
-BYTES_PER_TASK = 3_000_000
+BYTES_PER_TASK = 1_500_000
 STRETCHES = "name long, doc_id long, start long, stretch binary"
 RANGES = "doc_id long, first long, last long"
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -64,22 +64,25 @@ def passage_names(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return mixed(least[first]).view(np.int64), text[first], first, last, moves[last] > moves[first]
 
 
-def common_prefix_ranks(data: np.ndarray) -> np.ndarray:
+def common_prefix_ranks(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Rank of each position by the ``PASSAGE`` bytes from it on; equal bytes give equal ranks.
 
-    Prefix doubling: ranks by 8 bytes give ranks by 16, 32 and 64, and those
-    the rank by 100. Positions with one rank are an interval of the suffix
-    array whose common prefix has at least ``PASSAGE`` bytes.
+    ``left`` says how many bytes each position has to the end of its stretch;
+    positions with fewer than ``PASSAGE`` get no meaningful rank. Prefix
+    doubling: ranks by 8 bytes give ranks by 16, 32 and 64, and those the rank
+    by 100. Positions with one rank are an interval of the suffix array whose
+    common prefix has at least ``PASSAGE`` bytes.
     """
-    padded = np.concatenate([data, np.zeros(PASSAGE, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     ranks = np.zeros(len(data), np.uint64)
     for at in range(8):
         ranks = ranks << np.uint64(8) | padded[at : at + len(data)]
-    ranks = np.unique(ranks, return_inverse=True)[1]
-    for shift in (8, 16, 32, PASSAGE - 64):
-        later = np.zeros(len(data), np.int64)
-        later[:-shift] = ranks[shift:] + 1 if shift < len(data) else 0
-        ranks = np.unique(ranks << 32 | later, return_inverse=True)[1]
+    ranks = ranks.view(np.int64)
+    at = np.flatnonzero(left >= 8)
+    ranks[at] = np.unique(ranks[at], return_inverse=True)[1]
+    for length, shift in ((16, 8), (32, 16), (64, 32), (PASSAGE, PASSAGE - 64)):
+        at = np.flatnonzero(left >= length)
+        ranks[at] = np.unique(ranks[at] << 32 | ranks[at + shift], return_inverse=True)[1]
     return ranks
 
 
@@ -94,7 +97,8 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     stretches, docs, origin = table["stretch"].to_pylist(), table["doc_id"].to_numpy(), table["start"].to_numpy()
     sizes = np.array([len(s) for s in stretches])
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    ranks = common_prefix_ranks(np.frombuffer(b"".join(stretches), np.uint8))
+    left = np.repeat(begins[1:], sizes) - np.arange(begins[-1])
+    ranks = common_prefix_ranks(np.frombuffer(b"".join(stretches), np.uint8), left)
     counts = sizes - PASSAGE + 1
     own = np.repeat(np.arange(len(sizes)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
