@@ -119,7 +119,7 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, steps: int = 100) ->
         told = np.where(votes == SILENT, 0.0, np.log(rates[:, np.arange(votes.shape[1]), votes]))
         evidence = told.sum(axis=2) + np.log(prior)[:, None]
         new = 1 / (1 + np.exp(np.clip(evidence[0] - evidence[1], -50, 50)))
-        if np.abs(new - junk).max() < 1e-6:
+        if np.abs(new - junk).max(initial=0) < 1e-6:
             break
         junk = new
     return junk, rates
