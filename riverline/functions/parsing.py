@@ -20,6 +20,7 @@ READING_TIME_PATTERN = (
 )
 # A plain decimal number with '.' as the separator (no exponent, no comma).
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+JSON_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # The strict first-19-characters shape of a feed time.
 FEED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 # A feed epoch in milliseconds: only digits, more than ten of them.
@@ -46,6 +47,12 @@ def parse_decimal(col: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def parse_json_number(col: Column | str) -> Column:
+    """As :func:`parse_decimal`, also reading the exponents that JSON writes for small and large numbers."""
+    t = strip_ws(col)
+    return F.when(t.rlike(JSON_NUMBER_PATTERN), t.try_cast("double"))
+
+
 def parse_reading_time(col: Column | str) -> Column:
     """Text to TIMESTAMP_NTZ by the gauge history rule.
 

@@ -104,7 +104,7 @@ def numeric_payload(items: DataFrame) -> DataFrame:
     )
     extra = base.select(
         "device_id", "received_at", "timestamp",
-        F.explode(F.try_parse_json("extra_json").cast("map<string,variant>")).alias("key", "_v"),
+        F.explode(F.try_parse_json("extra_json").try_cast("map<string,variant>")).alias("key", "_v"),
     ).filter(F.schema_of_variant("_v").rlike(NUMERIC_VARIANT)).select(
         "device_id", "received_at", "timestamp", "key",
         F.try_variant_get("_v", "$", "double").alias("value"),

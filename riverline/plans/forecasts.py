@@ -73,11 +73,10 @@ def write_forecasts(spark: SparkSession, records: DataFrame, path: str) -> DataF
     Partitions are overwritten dynamically: gauges in ``records`` replace
     their previous forecast, other gauges' files stay as they were.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (records.select(*[f.name for f in FORECAST_FILE_SCHEMA.fields])
         .repartition("station_code")
         .sortWithinPartitions("station_code", "hour_ahead")
-        .write.mode("overwrite").partitionBy("station_code")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("station_code")
         .option("header", True).csv(path))
     return read_forecast_files(spark, path)
 

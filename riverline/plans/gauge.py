@@ -169,7 +169,7 @@ def run_gauge_load(spark: SparkSession, lines: DataFrame, target: str, quarantin
     first = clean.groupBy("station_code", "ts").agg(
         F.min_by(F.struct("level", "rain", "seq"), "seq").alias("_f")
     ).select("station_code", "ts", "_f.level", "_f.rain", "_f.seq", F.to_date("ts").alias("date"))
-    first.repartition("date").write.mode("overwrite").partitionBy("date").parquet(target)
+    first.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
     return spark.read.parquet(target).select("station_code", "ts", "level", "rain", "seq", "date")
 
 
@@ -189,9 +189,8 @@ def write_feature_table(spark: SparkSession, readings: DataFrame, path: str) ->
     ``readings``; other gauges' features stay as written.
     """
     table = feat.feature_table(readings)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    table.write.mode("overwrite").partitionBy("station_code").parquet(path)
-    return spark.read.parquet(path).select(*table.columns)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("station_code").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:

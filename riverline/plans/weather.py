@@ -98,7 +98,7 @@ def run_weather_load(spark: SparkSession, items: DataFrame, target: str, quarant
     good = good.withColumn("payload_date", parse_iso_date("date"))
     bad.select("device_id", "received_at", "extra_json", F.col(PAYLOAD).alias("payload"),
                F.col("_reason").alias("reason")).write.mode("overwrite").parquet(quarantine)
-    good.repartition("payload_date").write.mode("overwrite").partitionBy("payload_date").parquet(target)
+    good.hint("rebalance", "payload_date").write.mode("overwrite").partitionBy("payload_date").parquet(target)
     return spark.read.parquet(target).drop("payload_date")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverline.functions.parsing import parse_decimal, parse_feed_time
+from riverline.functions.parsing import WHITE_SPACE, parse_feed_time, parse_json_number
 
 # One feed record; dataValue and dataTime may be JSON text or bare numbers,
 # which a string field keeps as their text.
@@ -34,7 +34,7 @@ def feed_records(responses: DataFrame) -> DataFrame:
     array give no rows. ``position`` is 1 for the first (newest) element.
     """
     body = F.from_json("body", FEED_BODY)
-    parsed = responses.filter(F.ltrim("body").startswith("[")).select(
+    parsed = responses.filter(F.ltrim("body", F.lit(WHITE_SPACE)).startswith("[")).select(
         "response_id", "fetched_at", F.col("station_code").alias("requested_code"),
         body.alias("_records"),
     )
@@ -59,7 +59,7 @@ def parse_gauge_feed(responses: DataFrame) -> DataFrame:
     return rec.select(
         "response_id", "position", "fetched_at", "requested_code", "station_code", "datatype",
         parse_feed_time("raw_time").alias("ts"),
-        parse_decimal("raw_value").alias("value"),
+        parse_json_number("raw_value").alias("value"),
     )
 
 
