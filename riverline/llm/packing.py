@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +21,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 PIECES_PER_BLOCK = 4000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+#: Words of Latin letters, with or without signs after them.
+LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+SMALL_LETTERS = re.compile("[a-z]+").fullmatch
 PIECES = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -28,7 +33,9 @@ class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, remembering the ids of frequent words.
 
     The vocabulary's patterns never join characters across a space or a line
-    feed, so a text's ids are those of its parts between them, in order.
+    feed, so a text's ids are those of its parts between them, in order. They
+    also part letters from the signs after them and ignore case, so a new word
+    often needs only ids that are known from another one.
     """
 
     def __init__(self, vocabulary: str):
@@ -37,21 +44,39 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._encode(new), strict=True))
-            yield b"".join(map(self.known.__getitem__, words))
-            if len(self.known) > CACHED_WORDS or len(text) > 1_000_000:
-                self.known = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _encode(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids; small ASCII letters need none of the steps before the model."""
+        merge = self.tokenizer.model.tokenize
+        other = [part for part in parts if not SMALL_LETTERS(part)]
+        for part in parts:
+            if SMALL_LETTERS(part):
+                ids = [token.id for token in merge(part)]
+                yield part, struct.pack(f"<{len(ids)}I", *ids)
+        for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            ids = found.ids
+            yield part, struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to the known ones."""
+        split = []
+        for word in words:
+            match = LETTERS_THEN_SIGNS(word)
+            split.append((word, match[1].lower(), match[2]) if match else (word, word, ""))
+        self.parts.update(self._encode(list({part for _, *both in split for part in both if part not in self.parts})))
+        parts = self.parts
+        self.known.update((word, parts[stem] + parts[signs]) for word, stem, signs in split)
+
+    def ids(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
+            self.known, self.parts = {}, {"": b""}
+        self._learn(set(words).difference(self.known))
+        whole = b"".join(map(self.known.__getitem__, words))
+        if len(text) > 1_000_000:
+            self.known, self.parts = {}, {"": b""}
+        return whole
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -71,7 +96,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_
             keys, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             texts = (x.as_py() or "" for x in batch.column(2))
             for key, doc_id, text in zip(keys, ids, texts, strict=True):
-                whole = next(tokenizer.ids([text])) + end
+                whole = tokenizer.ids(text) + end
                 for piece, at in enumerate(range(0, len(whole), 4 * capacity)):
                     part = whole[at : at + 4 * capacity]
                     for column, value in zip(columns, (key, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)), strict=True):
