@@ -7,6 +7,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 PIECES_PER_BLOCK = 4000
-CACHED_WORDS = 600_000
+CACHED_WORDS, CACHED_PARTS = 300_000, 1_000_000
 #: Words of Latin letters, with or without signs after them.
 LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
-SMALL_LETTERS = re.compile("[a-z]+").fullmatch
 PIECES = "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -48,12 +48,13 @@ class WordTokenizer:
 
     def _encode(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each part with its ids; small ASCII letters need none of the steps before the model."""
-        merge = self.tokenizer.model.tokenize
-        other = [part for part in parts if not SMALL_LETTERS(part)]
+        merge, other = self.tokenizer.model.tokenize, []
         for part in parts:
-            if SMALL_LETTERS(part):
+            if part.isascii() and part.isalpha():
                 ids = [token.id for token in merge(part)]
                 yield part, struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                other.append(part)
         for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             ids = found.ids
             yield part, struct.pack(f"<{len(ids)}I", *ids)
@@ -70,13 +71,18 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
-            self.known, self.parts = {}, {"": b""}
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {"": b""}
         self._learn(set(words).difference(self.known))
-        whole = b"".join(map(self.known.__getitem__, words))
-        if len(text) > 1_000_000:
-            self.known, self.parts = {}, {"": b""}
-        return whole
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The tokenizer of this Python process; later tasks in it start from the words that earlier ones met."""
+    return WordTokenizer(vocabulary)
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -90,7 +96,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         for batch in batches:
             columns: list[list[int]] = [[], [], [], [], [], []]
             keys, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
