@@ -92,65 +92,63 @@ def unflatten(spec: Spec, flat, dtype=np.float64) -> dict[str, np.ndarray]:
     return out
 
 
-def _sigmoid(x):
-    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+def _time_major(x):
+    """(B, T, D) as rows of one matrix, ordered by time."""
+    return x.swapaxes(0, 1).reshape(-1, x.shape[2])
 
 
 def _lstm_forward(x, W, U, b, mx, mh):
     """x: (B, T, D). Returns hidden states (B, T, H) and a cache for backward."""
     B, T, _ = x.shape
     H = U.shape[0]
-    h = np.zeros((B, H), dtype=x.dtype)
-    c = np.zeros((B, H), dtype=x.dtype)
-    xs = x * mx[:, None, :] if mx is not None else x
-    zx = xs @ W + b
-    hs = np.empty((B, T, H), dtype=x.dtype)
-    cache = []
+    xs = _time_major(x * mx[:, None, :] if mx is not None else x)
+    gates = (xs @ W + b).reshape(T, B, 4 * H)
+    hs = np.zeros((T + 1, B, H), dtype=x.dtype)
+    cells = np.zeros((T + 1, B, H), dtype=x.dtype)
+    tanhs = np.empty((T, B, H), dtype=x.dtype)
+    # Gates are i, f, g, o; a sigmoid is a tanh of half the input, halved and raised by a half.
+    half = np.full(4 * H, 0.5, dtype=x.dtype)
+    half[2 * H: 3 * H] = 1.0
     for t in range(T):
-        hp = h * mh if mh is not None else h
-        z = zx[:, t] + hp @ U
-        i = _sigmoid(z[:, :H])
-        f = _sigmoid(z[:, H: 2 * H])
-        g = np.tanh(z[:, 2 * H: 3 * H])
-        o = _sigmoid(z[:, 3 * H:])
-        c_prev = c
-        c = f * c_prev + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        hs[:, t] = h
-        cache.append((hp, i, f, g, o, c_prev, tc))
-    return hs, (xs, cache)
+        z = gates[t]
+        z += (hs[t] * mh if mh is not None else hs[t]) @ U
+        z *= half
+        np.tanh(z, out=z)
+        z *= half
+        z += 1 - half
+        cells[t + 1] = z[:, H: 2 * H] * cells[t] + z[:, :H] * z[:, 2 * H: 3 * H]
+        np.tanh(cells[t + 1], out=tanhs[t])
+        hs[t + 1] = z[:, 3 * H:] * tanhs[t]
+    return hs[1:].swapaxes(0, 1), (xs, gates, hs, cells, tanhs)
 
 
 def _lstm_backward(dhs, W, U, mx, mh, cache):
-    xs, steps = cache
+    xs, gates, hs, cells, tanhs = cache
     B, T, H = dhs.shape
-    dW = np.zeros_like(W)
-    dU = np.zeros_like(U)
-    db = np.zeros(W.shape[1], dtype=W.dtype)
-    dz_all = np.empty((B, T, 4 * H), dtype=W.dtype)
+    i, f, g, o = (gates[:, :, k * H: (k + 1) * H] for k in range(4))
+    dz = gates * (1 - gates)
+    dz[:, :, 2 * H: 3 * H] = 1 - g * g
+    for k, other in enumerate((g, cells[:-1], i, tanhs)):
+        dz[:, :, k * H: (k + 1) * H] *= other
+    through = o * (1 - tanhs * tanhs)
     dh_next = np.zeros((B, H), dtype=W.dtype)
     dc_next = np.zeros((B, H), dtype=W.dtype)
     for t in range(T - 1, -1, -1):
-        hp, i, f, g, o, c_prev, tc = steps[t]
         dh = dhs[:, t] + dh_next
-        do = dh * tc
-        dc = dh * o * (1.0 - tc * tc) + dc_next
-        dz = np.concatenate(
-            [dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dc * i * (1 - g * g), do * o * (1 - o)],
-            axis=1,
-        )
-        dc_next = dc * f
-        dU += hp.T @ dz
-        dhp = dz @ U.T
-        dh_next = dhp * mh if mh is not None else dhp
-        dz_all[:, t] = dz
-    dW = np.einsum("btd,btk->dk", xs, dz_all)
-    db = dz_all.sum(axis=(0, 1))
-    dx = dz_all @ W.T
+        dc = dh * through[t] + dc_next
+        parts = dz[t].reshape(B, 4, H)
+        parts[:, :3] *= dc[:, None]
+        parts[:, 3] *= dh
+        dc_next = dc * f[t]
+        dh_next = dz[t] @ U.T
+        if mh is not None:
+            dh_next *= mh
+    flat = dz.reshape(T * B, 4 * H)
+    before = (hs[:-1] * mh if mh is not None else hs[:-1]).reshape(T * B, H)
+    dx = (flat @ W.T).reshape(T, B, -1).swapaxes(0, 1)
     if mx is not None:
         dx = dx * mx[:, None, :]
-    return dx, dW, dU, db
+    return dx, xs.T @ flat, before.T @ flat, flat.sum(axis=0)
 
 
 def _mask(rng, shape, rate, dtype):

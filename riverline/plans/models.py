@@ -1,14 +1,12 @@
 """Forecaster queries and the production forecast job.
 
-The registered queries train with a small epoch budget (``DEFAULT_EPOCHS``)
-so that they finish in minutes; the architecture, optimiser, batch size,
-splits and early-stopping rules are those of the full specification, and
-``max_epochs=50`` restores its full budget.
+Every gauge trains for up to ``DEFAULT_EPOCHS`` passes and stops early once
+its validation loss no longer improves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverline.functions.bands import grade
@@ -28,7 +26,7 @@ from riverline.sources import models as ms
 from riverline.sources import store
 from riverline.sources.tables import read_table
 
-DEFAULT_EPOCHS = 3
+DEFAULT_EPOCHS = Spec().max_epochs
 HORIZON = 6
 
 
@@ -70,11 +68,12 @@ def train_forecasters(spark: SparkSession, folder: str, max_epochs: int = DEFAUL
                          "epochs", "best_val_loss")
 
 
-def log_training(spark: SparkSession, fitted: DataFrame, path: str) -> None:
-    """Append a training record per fitted gauge to the run log."""
+def log_training(spark: SparkSession, fitted: DataFrame, path: str, run_at: Column | None = None) -> None:
+    """Append a training record per fitted gauge to the run log, timed ``run_at`` (default: now)."""
+    run_at = F.localtimestamp() if run_at is None else run_at
     fitted.select(
         F.abs(F.xxhash64("station_code", F.localtimestamp())).alias("run_id"),
-        "station_code", F.lit("training").alias("kind"), F.localtimestamp().alias("run_at"),
+        "station_code", F.lit("training").alias("kind"), run_at.alias("run_at"),
         (F.col("train_samples") + F.col("validation_samples") + F.col("test_samples") + SEQUENCE_LENGTH)
         .cast("bigint").alias("data_count"),
         F.lit(SEQUENCE_LENGTH).alias("sequence_length"), F.lit(29).alias("feature_count"),
@@ -146,9 +145,11 @@ def run_production(
 
     A gauge without a loadable model is trained when it has enough rows; a
     gauge whose model loads is retrained only when a retrain is due. Short
-    gauges get a status and never stop the others.
+    gauges get a status and never stop the others. Run records carry
+    ``as_of``, the time of the check, so the next check counts from it.
     """
     spec = _spec(max_epochs)
+    checked_at = F.lit(as_of).cast("timestamp_ntz")
     readings = rd.clean_readings(lines)
     prep = Prepared(spark, readings, work)
     loaded = ms.load_models(spark, model_path, spec.n_params()).select("station_code").withColumn("_has", F.lit(True))
@@ -172,7 +173,7 @@ def run_production(
     to_train = plan.filter(F.col("action") == "trained").select("station_code")
     fitted = fit_and_stage(spark, prep, spec, work, seed, to_train)
     ms.save_models(spark, model_path, fitted, prep.stats)
-    log_training(spark, fitted, log_path)
+    log_training(spark, fitted, log_path, checked_at)
     models = ms.load_models(spark, model_path, spec.n_params()).join(
         plan.filter(F.col("action") != "skipped"), "station_code", "left_semi"
     )
@@ -183,7 +184,7 @@ def run_production(
     counts_written = store.stage(spark, counts_written, store.child(work, "written"))
     counts_written.select(
         F.abs(F.xxhash64("station_code", F.localtimestamp(), F.lit("forecast"))).alias("run_id"),
-        "station_code", F.lit("forecast").alias("kind"), F.localtimestamp().alias("run_at"),
+        "station_code", F.lit("forecast").alias("kind"), checked_at.alias("run_at"),
         F.lit(None).cast("bigint").alias("data_count"), F.lit(None).cast("int").alias("sequence_length"),
         F.lit(None).cast("int").alias("feature_count"), F.lit(HORIZON).alias("forecast_interval_hours"),
     ).write.mode("append").parquet(log_path)

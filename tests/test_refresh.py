@@ -1,0 +1,33 @@
+"""The forecast schedule: checks run by the clock and count from the last successful run."""
+
+from __future__ import annotations
+
+from riverline.plans import models
+from riverline.session import new_work_dir
+from riverline.sources.store import child
+from riverline.sources.tables import SCHEMAS
+from riverline.streaming import jobs
+
+
+def test_gauges_are_forecast_every_six_hours_without_new_data_and_on_demand(spark, monkeypatch):
+    work = new_work_dir(spark, "refresh-test")
+    lines, log_path = child(work, "lines"), child(work, "log")
+    empty = [None] * len(SCHEMAS["gauge_history"])
+    at = SCHEMAS["gauge_history"].names.index("station_code")
+    rows = [tuple([*empty[:at], gauge, *empty[at + 1:]]) for gauge in ("a", "b")]
+    spark.createDataFrame(rows, SCHEMAS["gauge_history"]).write.parquet(lines)
+    log = spark.createDataFrame([], SCHEMAS["run_log"])
+    runs = []
+
+    def forecast(spark, chosen, logs, model_path, forecast_path, log_path, work, as_of, max_epochs):
+        """Stands in for the forecast job: only gauge a succeeds and is logged."""
+        runs.append((as_of, sorted(r.station_code for r in chosen.collect())))
+        done = chosen.where("station_code = 'a'").selectExpr("1L run_id", "station_code", "'forecast' kind", f"timestamp_ntz'{as_of}' run_at")
+        log.unionByName(done, allowMissingColumns=True).write.mode("append").parquet(log_path)
+
+    monkeypatch.setattr(models, "run_production", forecast)
+    checks = [("2025-01-01 00:00:00", False), ("2025-01-01 05:00:00", False), ("2025-01-01 06:00:00", False), ("2025-01-01 07:00:00", True)]
+    for as_of, force in checks:
+        jobs.start_forecast_refresh(spark, lines, log, child(work, "models"), child(work, "forecasts"), log_path,
+                                    child(work, "run"), child(work, "checkpoint"), as_of, force=force)
+    assert runs == [(checks[0][0], ["a", "b"]), (checks[1][0], ["b"]), (checks[2][0], ["a", "b"]), (checks[3][0], ["a", "b"])]
