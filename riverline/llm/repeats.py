@@ -20,8 +20,8 @@ GRAM = 24
 #: Size of the filter of repeated names. A fuller filter lets more through, and the suffix arrays drop it.
 FILTER_BITS = 2**27
 BYTES_PER_TASK = 1_500_000
-STRETCHES = "name long, doc_id long, start long, stretch binary"
-RANGES = "doc_id long, first long, last long"
+STRETCHES = "name long, doc_id long, mark long, start long, stretch binary"
+RANGES = "doc_id long, mark long, first long, last long"
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -89,12 +89,16 @@ def common_prefix_ranks(data: np.ndarray, left: np.ndarray) -> np.ndarray:
 def repeated_ranges(table: pa.Table) -> pa.Table:
     """Byte ranges of each document that are covered by passages which also start earlier.
 
+    ``mark`` stands for the text, so a document is known by its ``doc_id`` and
+    ``mark``, and rows that repeat one whole are that one document.
+
     The interval of each passage in the suffix array lists all its
     occurrences; the earliest stays. A repeat whose occurrences all follow
     the same byte only continues the one to its left, so neighbouring
     repeats of a stretch are reported as one range.
     """
-    stretches, docs, origin = table["stretch"].to_pylist(), table["doc_id"].to_numpy(), table["start"].to_numpy()
+    stretches, origin = table["stretch"].to_pylist(), table["start"].to_numpy()
+    docs, marks = table["doc_id"].to_numpy(), table["mark"].to_numpy()
     sizes = np.array([len(s) for s in stretches])
     begins = np.concatenate([[0], np.cumsum(sizes)])
     left = np.repeat(begins[1:], sizes) - np.arange(begins[-1])
@@ -103,13 +107,16 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     own = np.repeat(np.arange(len(sizes)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     at, start = begins[own] + within, origin[own] + within
-    order = np.lexsort((start, docs[own], ranks[at]))
+    order = np.lexsort((start, marks[own], docs[own], ranks[at]))
+    new = np.ones(len(at), bool)
+    new[1:] = ranks[at[order[1:]]] != ranks[at[order[:-1]]]
+    least = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    # Rows that repeat one document start at the same place; neither is earlier.
     again = np.zeros(len(at), bool)
-    again[order[1:]] = ranks[at[order[1:]]] == ranks[at[order[:-1]]]
-    # Rows that repeat whole documents under one id start at the same place; neither is earlier.
+    again[order] = (docs[own[order]] != docs[own[least]]) | (marks[own[order]] != marks[own[least]]) | (start[order] != start[least])
     opens = again & ~np.concatenate([[False], again[:-1] & (own[1:] == own[:-1])])
     closes = again & ~np.concatenate([again[1:] & (own[1:] == own[:-1]), [False]])
-    return pa.table({"doc_id": docs[own[opens]], "first": start[opens], "last": start[closes] + PASSAGE})
+    return pa.table({"doc_id": docs[own[opens]], "mark": marks[own[opens]], "first": start[opens], "last": start[closes] + PASSAGE})
 
 
 def _names(docs: DataFrame) -> DataFrame:
@@ -146,23 +153,24 @@ def repeated_names(docs: DataFrame) -> np.ndarray:
 
 
 def earlier_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
+    """``doc_id``, ``mark``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(repeated_names(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, marks = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, data, offsets in text_slices(batch.column(1)):
                 names, text, first, last, _ = passage_names(data, offsets)
                 bit = names.view(np.uint64) % np.uint64(FILTER_BITS)
                 known = np.flatnonzero(shared.value[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63)) & np.uint64(1))
                 whole, text, first, last = bytes(data), text[known], first[known], last[known]
                 stretches = [whole[a : b + PASSAGE] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-                columns = [pa.array(names[known]), pa.array(ids[row + text]), pa.array(first - offsets[text]), pa.array(stretches, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "start", "stretch"])
+                columns = [pa.array(names[known]), pa.array(ids[row + text]), pa.array(marks[row + text])]
+                columns += [pa.array(first - offsets[text]), pa.array(stretches, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "mark", "start", "stretch"])
 
-    found = stored(docs.select("doc_id", "text").mapInArrow(cut, STRETCHES), "repeated-stretches")
+    found = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(cut, STRETCHES), "repeated-stretches")
     size = found.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     bins = -(-size // BYTES_PER_TASK) or 1
     return found.withColumn("_bin", F.pmod("name", F.lit(bins))).groupBy("_bin").applyInArrow(lambda t: repeated_ranges(t.drop_columns("_bin")), RANGES)
@@ -186,19 +194,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes when a string of ``PASSAGE`` bytes covers it that also starts
     earlier: in a document with a smaller ``doc_id``, or further left in the
-    same one. Strings are judged on the input. All columns stay. A null text
+    same one. Different texts under one ``doc_id`` stand in the order of a hash
+    of the text; rows that repeat a document whole are judged as one, so they
+    lose nothing to each other. Strings are judged on the input. All columns stay. A null text
     is an empty one; texts below ``PASSAGE`` bytes stay whole; a copy of an
     earlier document of at least that length goes whole.
     """
     names = docs.columns
-    slim = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size")).where(F.col("size") >= PASSAGE)
+    mark = F.xxhash64("text").alias("mark")
+    slim = docs.select("doc_id", mark, F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size")).where(F.col("size") >= PASSAGE)
     slim = stored(slim, "text-digests")
     firsts = slim.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = slim.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(0).cast("long").alias("first"), F.col("size").cast("long").alias("last"))
-    ranges = earlier_passages(docs).union(copies).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+    copies = slim.join(firsts, "digest").where("doc_id > first_id").select("doc_id", "mark", F.lit(0).cast("long").alias("first"), F.col("size").cast("long").alias("last"))
+    ranges = earlier_passages(docs).union(copies).groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges"))
     ranges = stored(ranges, "repeated-ranges").withColumnRenamed("doc_id", "_doc")
-    row = docs.select(F.struct(*names).alias("row"))
-    joined = row.join(ranges, F.col("row.doc_id") == F.col("_doc"), "left").select("row", F.col("row.text").alias("_text"), "ranges")
+    row = docs.select(F.struct(*names).alias("row"), mark)
+    joined = row.join(ranges, (F.col("row.doc_id") == F.col("_doc")) & (row["mark"] == ranges["mark"]), "left").select("row", F.col("row.text").alias("_text"), "ranges")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

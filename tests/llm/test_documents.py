@@ -75,6 +75,17 @@ def test_repeats_equal_every_window(docs, texts):
     assert repeats.without_repeats(docs).count() == len(texts)
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """Made-up rows: one document twice, a copy of it, and another text under the same id that shares a passage."""
+    rng = random.Random(4)
+    passage, tail, other = words(rng, 60), words(rng, 60), words(rng, 60)
+    rows = [(1, passage), (1, passage), (2, passage), (3, f"{passage} {tail}"), (3, f"{passage} {tail}"), (4, tail), (4, other)]
+    kept = sorted(tuple(r) for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [r for r in kept if r[0] in (1, 2)] == [(1, passage), (1, passage), (2, "")]
+    assert kept[3] == kept[4] and kept[3][1].endswith(tail)
+    assert kept[5:] == sorted([(4, ""), (4, other)])
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
