@@ -19,8 +19,11 @@ PASSAGE = 100
 GRAM = 24
 #: Size of the filter of repeated names. A fuller filter lets more through, and the suffix arrays drop it.
 FILTER_BITS = 2**27
+#: Stretches of one name with more bytes than this are compared passage by passage, without gathering them in a task.
 BYTES_PER_TASK = 1_500_000
-STRETCHES = "name long, doc_id long, mark long, start long, stretch binary"
+#: Passages above this part of all that are compared so are looked up in a broadcast table, which has at most as many rows.
+COMMON = 50_000
+STRETCHES = "name long, doc_id long, mark long, start long, stretch binary, common boolean"
 RANGES = "doc_id long, mark long, first long, last long"
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -92,88 +95,128 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     ``mark`` stands for the text, so a document is known by its ``doc_id`` and
     ``mark``, and rows that repeat one whole are that one document.
 
-    The interval of each passage in the suffix array lists all its
-    occurrences; the earliest stays. A repeat whose occurrences all follow
-    the same byte only continues the one to its left, so neighbouring
-    repeats of a stretch are reported as one range.
+    Equal stretches are ranked once: all but the earliest are repeats from end
+    to end. In the others, the interval of each passage in the suffix array
+    lists all its occurrences; the earliest stays. Neighbouring repeats of a
+    stretch are reported as one range.
     """
-    stretches, origin = table["stretch"].to_pylist(), table["start"].to_numpy()
-    docs, marks = table["doc_id"].to_numpy(), table["mark"].to_numpy()
+    table = table.sort_by([("doc_id", "ascending"), ("mark", "ascending"), ("start", "ascending")])
+    docs, marks, origin = (table[c].to_numpy() for c in ("doc_id", "mark", "start"))
+    coded = pa.concat_arrays(table["stretch"].chunks).dictionary_encode()
+    stretches, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    firsts = np.unique(codes, return_index=True)[1]
     sizes = np.array([len(s) for s in stretches])
+    # Rows that repeat one document have their stretches at the same places; neither is earlier.
+    lead = firsts[codes]
+    copies = np.flatnonzero((docs != docs[lead]) | (marks != marks[lead]) | (origin != origin[lead]))
     begins = np.concatenate([[0], np.cumsum(sizes)])
     left = np.repeat(begins[1:], sizes) - np.arange(begins[-1])
     ranks = common_prefix_ranks(np.frombuffer(b"".join(stretches), np.uint8), left)
     counts = sizes - PASSAGE + 1
     own = np.repeat(np.arange(len(sizes)), counts)
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at, start = begins[own] + within, origin[own] + within
-    order = np.lexsort((start, marks[own], docs[own], ranks[at]))
-    new = np.ones(len(at), bool)
-    new[1:] = ranks[at[order[1:]]] != ranks[at[order[:-1]]]
-    least = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    # Rows that repeat one document start at the same place; neither is earlier.
-    again = np.zeros(len(at), bool)
-    again[order] = (docs[own[order]] != docs[own[least]]) | (marks[own[order]] != marks[own[least]]) | (start[order] != start[least])
+    # Positions stand in the order of the documents, so the first of each rank is its earliest.
+    found, place = ranks[begins[own] + within], np.arange(len(own))
+    earliest = np.zeros(len(ranks), np.int64)
+    earliest[found[::-1]] = place[::-1]
+    again = earliest[found] != place
     opens = again & ~np.concatenate([[False], again[:-1] & (own[1:] == own[:-1])])
     closes = again & ~np.concatenate([again[1:] & (own[1:] == own[:-1]), [False]])
-    return pa.table({"doc_id": docs[own[opens]], "mark": marks[own[opens]], "first": start[opens], "last": start[closes] + PASSAGE})
+    rows = np.concatenate([copies, firsts[own[opens]]])
+    first = origin[rows] + np.concatenate([np.zeros(len(copies), np.int64), within[opens]])
+    last = origin[rows] + np.concatenate([sizes[codes[copies]], within[closes] + PASSAGE])
+    return pa.table({"doc_id": docs[rows], "mark": marks[rows], "first": first, "last": last})
 
 
 def _names(docs: DataFrame) -> DataFrame:
-    """Every stretch's name with a mark of its text, and whether the text has the name twice."""
+    """Every stretch's name with a mark of its text, whether the text has the name twice, and the bytes of its stretches there."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch.column(1).to_numpy()
             for first, data, offsets in text_slices(batch.column(0)):
-                names, text, _, _, itself = passage_names(data, offsets)
+                names, text, begin, end, itself = passage_names(data, offsets)
                 order = np.lexsort((itself, names, text))
                 names, text = names[order], text[order]
                 new = np.ones(len(names), bool)
                 new[1:] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
                 twice = np.append(~new[1:], False)[new] | itself[order][np.append(np.flatnonzero(new)[1:] - 1, len(new) - 1)[: new.sum()]]
-                yield pa.RecordBatch.from_arrays([pa.array(names[new]), pa.array(marks[first + text[new]]), pa.array(twice)], ["name", "mark", "twice"])
+                size = np.add.reduceat((end - begin + PASSAGE)[order], np.flatnonzero(new))
+                columns = [pa.array(names[new]), pa.array(marks[first + text[new]]), pa.array(twice), pa.array(size)]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "mark", "twice", "size"])
 
-    return docs.select("text", F.xxhash64("text").alias("mark")).mapInArrow(name, "name long, mark long, twice boolean")
+    return docs.select("text", F.xxhash64("text").alias("mark")).mapInArrow(name, "name long, mark long, twice boolean, size long")
 
 
-def repeated_names(docs: DataFrame) -> np.ndarray:
-    """Bits of the names that occur in different texts or more than once in a text, from all of ``docs``."""
-    seen = _names(docs).groupBy("name").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.max("twice").alias("twice"))
-    bit = F.pmod("name", F.lit(FILTER_BITS))
-    words = (
-        seen.where("low != high or twice")
-        .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("name", F.lit(64)).cast("int"))).alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits
+def repeated_names(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of the names that occur in different texts or more than once in a text, and of those too common for one task."""
+    sums = [F.min("mark").alias("low"), F.max("mark").alias("high"), F.max("twice").alias("twice"), F.sum("size").alias("size")]
+    seen = _names(docs).groupBy("name").agg(*sums).where("low != high or twice")
+    place = F.pmod("name", F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("name", F.lit(64)).cast("int"))
+    common = F.when(F.col("size") > BYTES_PER_TASK, bit).otherwise(F.lit(0).cast("long"))
+    words = seen.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits"), F.bit_or(common).alias("common")).toArrow()
+    filters = np.zeros((2, FILTER_BITS // 64), np.int64)
+    filters[:, words["word"].to_numpy()] = words["bits"].to_numpy(), words["common"].to_numpy()
+    return filters[0], filters[1]
 
 
-def earlier_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
+def has_bit(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Whether the bit of each name is set."""
+    bit = names.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (bits[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The stretches of ``docs`` whose names repeat, and whether the name is too common for one task."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(repeated_names(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, common = shared.value
         for batch in batches:
             ids, marks = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, data, offsets in text_slices(batch.column(1)):
                 names, text, first, last, _ = passage_names(data, offsets)
-                bit = names.view(np.uint64) % np.uint64(FILTER_BITS)
-                known = np.flatnonzero(shared.value[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63)) & np.uint64(1))
-                whole, text, first, last = bytes(data), text[known], first[known], last[known]
+                known = np.flatnonzero(has_bit(repeated, names))
+                whole, names, text, first, last = bytes(data), names[known], text[known], first[known], last[known]
                 stretches = [whole[a : b + PASSAGE] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-                columns = [pa.array(names[known]), pa.array(ids[row + text]), pa.array(marks[row + text])]
-                columns += [pa.array(first - offsets[text]), pa.array(stretches, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "mark", "start", "stretch"])
-
-    found = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(cut, STRETCHES), "repeated-stretches")
-    size = found.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
-    bins = -(-size // BYTES_PER_TASK) or 1
-    return found.withColumn("_bin", F.pmod("name", F.lit(bins))).groupBy("_bin").applyInArrow(lambda t: repeated_ranges(t.drop_columns("_bin")), RANGES)
+                columns = [pa.array(names), pa.array(ids[row + text]), pa.array(marks[row + text]), pa.array(first - offsets[text])]
+                columns += [pa.array(stretches, pa.binary()), pa.array(has_bit(common, names))]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "mark", "start", "stretch", "common"])
+
+    return stored(docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(cut, STRETCHES), "repeated-stretches")
+
+
+def common_ranges(stretches: DataFrame) -> DataFrame:
+    """The ranges of :func:`repeated_ranges` for any number of stretches with one name.
+
+    Each passage is a row with a 128-bit hash. Its earliest place is a partial
+    aggregate, and no join brings the rows of a common passage together.
+    """
+    passage = F.expr(f"substring(stretch, at + 1, {PASSAGE})")
+    rows = stretches.select("doc_id", "mark", "start", "stretch", F.explode(F.sequence(F.lit(0), F.octet_length("stretch") - PASSAGE)).alias("at")).select(
+        F.xxhash64(passage).alias("low"), F.xxhash64(F.lit(1), passage).alias("high"), F.struct("doc_id", "mark", (F.col("start") + F.col("at")).alias("start")).alias("place")
+    )
+    firsts = stored(rows.groupBy("low", "high").agg(F.min("place").alias("earliest"), F.count("*").alias("n")).where("n > 1"), "first-passages")
+    many = (firsts.agg(F.sum("n")).first()[0] or 0) / COMMON
+    frequent = F.broadcast(firsts.where(F.col("n") > many))
+    others = rows.join(frequent, ["low", "high"], "left_anti").join(firsts.where(F.col("n") <= many), ["low", "high"])
+    again = rows.join(frequent, ["low", "high"]).unionByName(others).where("place > earliest").select("place.*")
+    # Passages that start within one passage's length of each other leave no gap between them.
+    near = F.floor(F.col("start") / PASSAGE)
+    ranges = again.groupBy("doc_id", "mark", near.alias("near")).agg(F.min("start").alias("first"), (F.max("start") + PASSAGE).alias("last"))
+    return ranges.drop("near")
+
+
+def earlier_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
+    found = repeated_stretches(docs)
+    sizes = {r["common"]: r["size"] for r in found.groupBy("common").agg(F.sum(F.octet_length("stretch")).alias("size")).collect()}
+    bins = -(-sizes.get(False, 0) // BYTES_PER_TASK) or 1
+    rare = found.where("not common").drop("common").withColumn("_bin", F.pmod("name", F.lit(bins)))
+    ranges = rare.groupBy("_bin").applyInArrow(lambda t: repeated_ranges(t.drop_columns("_bin")), RANGES)
+    return ranges.unionByName(common_ranges(found.where("common"))) if True in sizes else ranges
 
 
 def remaining(text: bytes, ranges: list[dict]) -> tuple[bytes, int]:

@@ -60,7 +60,10 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns
 
 
-def test_repeats_equal_every_window(docs, texts):
+@pytest.mark.parametrize(("task_bytes", "common"), [(repeats.BYTES_PER_TASK, repeats.COMMON), (1000, 20), (1, 1000)])
+def test_repeats_equal_every_window(docs, texts, monkeypatch, task_bytes, common):
+    monkeypatch.setattr(repeats, "BYTES_PER_TASK", task_bytes)
+    monkeypatch.setattr(repeats, "COMMON", common)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -75,6 +78,19 @@ def test_repeats_equal_every_window(docs, texts):
     assert repeats.without_repeats(docs).count() == len(texts)
 
 
+def test_no_task_gathers_a_common_passage(spark, monkeypatch):
+    """Made-up footer that every text ends with."""
+    monkeypatch.setattr(repeats, "BYTES_PER_TASK", 5000)
+    rng = random.Random(6)
+    footer = words(rng, 50)
+    docs = spark.createDataFrame([(i, f"{words(rng, 30)} {footer}") for i in range(200)], "doc_id long, text string")
+    found = repeats.repeated_stretches(docs).withColumn("size", F.octet_length("stretch"))
+    rare = found.where("not common").groupBy("name").agg(F.sum("size").alias("size")).where("size > 5000")
+    assert rare.count() == 0 and found.where("common").count() >= 200
+    kept = repeats.without_repeats(docs).where("doc_id > 0")
+    assert kept.where(F.col("text").contains(footer[:100])).count() == 0
+
+
 def test_repeated_rows_keep_their_text(spark):
     """Made-up rows: one document twice, a copy of it, and another text under the same id that shares a passage."""
     rng = random.Random(4)
