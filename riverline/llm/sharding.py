@@ -13,8 +13,8 @@ from riverline.llm.storage import read, stored
 from riverline.session import ship_package
 
 SHARDS = 16
-#: A group above 1 / (shards * HEAVY) of a total is placed before the others; above 1 / (shards * SPLIT) it is split.
-HEAVY, SPLIT = 64, 4
+#: A group above 1 / (shards * HEAVY) of a total is placed before the others.
+HEAVY = 64
 ROWS_PER_BLOCK = 2000
 DEALT = "doc_id long, size long, text_crc32 long, row_key long, shard int"
 LOADS = ["size", "words", "rows"]
@@ -40,7 +40,7 @@ def deal_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``row_key``, ``group_key``, ``text_crc32``,
     ``size`` and ``words``. The few groups that hold much of a total are
-    placed first, and split by row where one exceeds a quarter of a shard;
+    placed first, and split by row only where one exceeds a whole shard;
     all other groups are dealt into blocks, and each block fills the shards
     in proportion to the room that the heavy groups left.
     """
@@ -52,7 +52,7 @@ def deal_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     share = F.greatest(*[F.col(x) / float(t) for x, t in zip(LOADS, totals, strict=True)])
     groups = docs.groupBy("group_key").agg(*[F.sum(x).alias(x) for x in LOADS])
     # At most 3 * shards * HEAVY groups can exceed that share.
-    heavy = groups.where(share > 1 / (shards * HEAVY)).select("group_key", F.ceil(share * shards * SPLIT).cast("int").alias("parts")).collect()
+    heavy = groups.where(share > 1 / (shards * HEAVY)).select("group_key", F.ceil(share * shards).cast("int").alias("parts")).collect()
     parts = spark.createDataFrame([tuple(x) for x in heavy], "heavy_key long, parts int")
     split = docs.join(F.broadcast(parts), docs["group_key"] == parts["heavy_key"], "left")
     in_heavy = split.where("parts is not null").withColumn("part", F.pmod("row_key", "parts").cast("int"))

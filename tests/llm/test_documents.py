@@ -148,6 +148,18 @@ def test_shards_are_balanced_and_gapless(docs, texts):
     assert rows["size"].sum() == sum(len((t or "").encode()) + 1 for t in texts)
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Made-up texts; copies of three of them take 2 to 6 % of the rows, those of a fourth more than a shard holds."""
+    rng = random.Random(7)
+    copies = {words(rng, 20): n for n in (40, 80, 120, 300)}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [words(rng, 20) for _ in range(1460)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    shards = rows.groupby("text_crc32")["shard"].nunique()
+    assert [int(shards[zlib.crc32(t.encode())]) for t in copies] == [1, 1, 1, 3]
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 16 and sizes.max() < 1.05 * sizes.mean()
+
+
 def test_licences_count_every_phrase(spark):
     texts = ["Some. CC-BY, and CC BY again", "The GNU General Public License", None, "", "all rights; RESERVED cc by", "Released under the MIT License. Thanks", "license"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
