@@ -13,10 +13,9 @@ from riverline.llm.storage import read, stored
 from riverline.session import ship_package
 
 SHARDS = 16
-#: A group above 1 / (shards * HEAVY) of a total is placed before the others.
-HEAVY = 64
-ROWS_PER_BLOCK = 2000
-DEALT = "doc_id long, size long, text_crc32 long, row_key long, shard int"
+#: Groups within a factor of two in size are dealt in blocks of about so many; where there are fewer, they are placed before the others.
+GROUPS_PER_BLOCK = 2000
+DEALT = ["doc_id", "size", "text_crc32", "row_key", "shard"]
 LOADS = ["size", "words", "rows"]
 WEIGHTS = np.array([1.0, 0.3, 0.1])
 
@@ -39,44 +38,51 @@ def deal_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Give each row of ``docs`` a ``shard``, keeping rows of one group together.
 
     ``docs`` has ``doc_id``, ``row_key``, ``group_key``, ``text_crc32``,
-    ``size`` and ``words``. The few groups that hold much of a total are
-    placed first, and split by row only where one exceeds a whole shard;
-    all other groups are dealt into blocks, and each block fills the shards
-    in proportion to the room that the heavy groups left.
+    ``size`` and ``words``. Groups are classed by size. Classes of few groups,
+    which hold all large ones, are placed first, and split by row only where a
+    group exceeds a whole shard. The other classes are dealt into blocks, and
+    each block fills the shards in proportion to the room that is left.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.withColumn("rows", F.lit(1).cast("long"))
-    first = docs.agg(*[F.sum(x).alias(x) for x in LOADS]).first()
+    sums = [F.sum(x).alias(x) for x in LOADS]
+    groups = stored(docs.groupBy("group_key").agg(*sums), "text-groups")
+    first = groups.agg(*sums).first()
     totals = np.array([max(first[x] or 0, 1) for x in LOADS], float)
     share = F.greatest(*[F.col(x) / float(t) for x, t in zip(LOADS, totals, strict=True)])
-    groups = docs.groupBy("group_key").agg(*[F.sum(x).alias(x) for x in LOADS])
-    # At most 3 * shards * HEAVY groups can exceed that share.
-    heavy = groups.where(share > 1 / (shards * HEAVY)).select("group_key", F.ceil(share * shards).cast("int").alias("parts")).collect()
-    parts = spark.createDataFrame([tuple(x) for x in heavy], "heavy_key long, parts int")
-    split = docs.join(F.broadcast(parts), docs["group_key"] == parts["heavy_key"], "left")
-    in_heavy = split.where("parts is not null").withColumn("part", F.pmod("row_key", "parts").cast("int"))
-    light = split.where("parts is null")
-    units = in_heavy.groupBy("group_key", "part").agg(*[F.sum(x).alias(x) for x in LOADS]).orderBy("group_key", "part").collect()
+    groups = groups.withColumn("share", share).withColumn("class", F.floor(F.log2("share")).cast("int"))
+    counts = groups.groupBy("class").count().collect()
+    blocks = {r["class"]: r["count"] // GROUPS_PER_BLOCK for r in counts if r["count"] >= GROUPS_PER_BLOCK}
+    # At most 3 * shards groups can exceed a shard.
+    over = groups.where(F.col("share") > 1 / shards).select("group_key", F.ceil(F.col("share") * shards).cast("int")).collect()
+    parts = spark.createDataFrame([tuple(x) for x in over], "large_key long, parts int")
+    split = docs.join(F.broadcast(parts), docs["group_key"] == parts["large_key"], "left")
+    split = split.withColumn("part", F.coalesce(F.pmod("row_key", "parts"), F.lit(0)).cast("int"))
+    pieces = split.where("parts is not null").groupBy("group_key", "part").agg(*sums)
+    whole = groups.where(F.col("share") <= 1 / shards)
+    in_blocks = F.col("class").isin(list(blocks))
+    units = whole.where(~in_blocks).select("group_key", F.lit(0).alias("part"), *LOADS).unionByName(pieces).orderBy("group_key", "part").toPandas()
     room = np.full((shards, len(LOADS)), 1 / shards)
-    demand = np.array([[u[x] for x in LOADS] for u in units], float).reshape(-1, len(LOADS)) / totals
-    placed = [(u["group_key"], u["part"], int(s)) for u, s in zip(units, place_groups(demand, room), strict=True)]
-    places = spark.createDataFrame(placed, "heavy_key long, part int, shard int")
-    put = in_heavy.drop("heavy_key").join(F.broadcast(places), [F.col("group_key") == places["heavy_key"], in_heavy["part"] == places["part"]])
-    names = [x.split()[0] for x in DEALT.split(", ")]
+    placed = units[["group_key", "part"]].assign(put=place_groups(units[LOADS].to_numpy(float) / totals, room))
+    places = spark.createDataFrame(list(placed.itertuples(index=False, name=None)), "put_key long, put_part int, put int")
     left = np.maximum(room, 1e-12)
     left = left / left.sum(axis=0)
 
     def fill(block: pd.DataFrame) -> pd.DataFrame:
-        codes, _ = pd.factorize(block["group_key"].sort_values())
-        block = block.sort_values("group_key", kind="stable")
-        loads = block[LOADS].groupby(codes).sum().to_numpy(float)
-        whole = np.maximum(loads.sum(axis=0), 1)
-        return block.assign(shard=place_groups(loads / whole, left.copy())[codes].astype(np.int32))[names]
-
-    blocks = -(-int(first["rows"] or 0) // ROWS_PER_BLOCK) or 1
-    filled = light.drop("parts", "heavy_key").withColumn("_block", F.pmod(F.xxhash64("group_key"), F.lit(blocks))).groupBy("_block").applyInPandas(fill, DEALT)
-    return filled.unionByName(put.select(*names))
+        block = block.sort_values("group_key")
+        loads = block[LOADS].to_numpy(float)
+        # Each block takes the shards in an order of its own, so that what is uneven in the blocks does not add up.
+        turn = np.random.default_rng(int(block["block"].iloc[0])).permutation(shards)
+        own = turn[place_groups(loads / np.maximum(loads.sum(axis=0), 1), left[turn])]
+        return pd.DataFrame({"filled_key": block["group_key"], "shard": own.astype(np.int32)})
+
+    count = F.coalesce(*[F.when(F.col("class") == c, n) for c, n in blocks.items()], F.lit(1))
+    light = whole.where(in_blocks).withColumn("block", F.pmod(F.xxhash64("group_key"), count))
+    filled = light.groupBy("class", "block").applyInPandas(fill, "filled_key long, shard int")
+    met = split.join(F.broadcast(places), (F.col("group_key") == F.col("put_key")) & (F.col("part") == F.col("put_part")), "left")
+    put = met.where("put is not null").withColumnRenamed("put", "shard")
+    return put.select(*DEALT).unionByName(met.where("put is null").join(filled, F.col("group_key") == F.col("filled_key")).select(*DEALT))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

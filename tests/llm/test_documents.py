@@ -160,6 +160,20 @@ def test_equal_texts_share_a_shard(spark):
     assert len(sizes) == 16 and sizes.max() < 1.05 * sizes.mean()
 
 
+def test_many_middling_groups_leave_shards_even(spark):
+    """Made-up sizes: 600 groups of 200 rows among rows that stand alone."""
+    row = F.col("doc_id")
+    docs = spark.range(260_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.xxhash64("doc_id").alias("row_key"), F.xxhash64(F.when(row < 120_000, row % 600).otherwise(row)).alias("group_key"),
+        F.lit(0).cast("long").alias("text_crc32"), F.lit(100).cast("long").alias("size"), F.lit(15).cast("long").alias("words"),
+    )
+    dealt = sharding.deal_shards(docs)
+    rows = [r["count"] for r in dealt.groupBy("shard").count().collect()]
+    assert sum(rows) == 260_000 and len(rows) == 16 and max(rows) < 1.01 * min(rows)
+    shards = dealt.where("doc_id < 120000").groupBy(F.col("doc_id") % 600).agg(F.count_distinct("shard").alias("n"))
+    assert shards.where("n > 1").count() == 0
+
+
 def test_licences_count_every_phrase(spark):
     texts = ["Some. CC-BY, and CC BY again", "The GNU General Public License", None, "", "all rights; RESERVED cc by", "Released under the MIT License. Thanks", "license"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -198,6 +212,7 @@ def test_empty_tables(docs):
     assert packing.pack_documents(none, os.environ["TOKENIZER_DIR"]).count() == 0
     assert mixing.mixed_documents(none).count() == 0
     assert sharding.shard_documents(none).count() == 0
+    assert sharding.shard_documents(none).count() == 0
     assert licenses.license_statements(none).count() == 0
     assert quality.keep_running_text(none).count() == 0
     assert toxicity.score_toxicity(none, none.withColumn("toxic", F.lit(1))).count() == 0
