@@ -126,7 +126,7 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, steps: int = 100) ->
 
 
 def fit_scorer(docs: DataFrame) -> np.ndarray:
-    """Weights of the hashed linear scorer for ``docs`` (``text``), learned from their own posterior labels."""
+    """Weights of the hashed linear scorer for ``docs`` (``doc_id``, ``text``), learned from their own posterior labels."""
     ship_package(docs.sparkSession)
     powers = 3 ** np.arange(len(LABELLERS))
 
@@ -144,7 +144,8 @@ def fit_scorer(docs: DataFrame) -> np.ndarray:
     known = table["pattern"].to_numpy()
     votes = known[:, None] // powers % 3
     junk, _ = estimate_labels(votes, table["n"].to_numpy().astype(float))
-    sample = texts.orderBy(F.xxhash64("text")).limit(TRAINING_SAMPLE).toArrow()["text"].combine_chunks()
+    # By doc_id, since copies of one text would enter the sample together in an order of texts.
+    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_SAMPLE).select("text").toArrow()["text"].combine_chunks()
     features, labels = [np.empty((0, DIMENSIONS))], [np.empty(0)]
     for chunk in sample.chunks if isinstance(sample, pa.ChunkedArray) else [sample]:
         for _, data, offsets in text_slices(chunk):

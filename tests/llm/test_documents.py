@@ -205,6 +205,19 @@ def test_quality_keeps_running_text(spark):
     assert len(kept & set(range(300))) >= 297 and not kept & set(range(300, 342))
 
 
+def test_quality_learns_from_more_than_copies(spark, monkeypatch):
+    """Made-up texts, of which the clean one with the lowest hash has as many copies as the scorer learns from."""
+    monkeypatch.setattr(quality, "TRAINING_SAMPLE", 300)
+    rng = random.Random(10)
+    clean = [" ".join(rng.choice(["the", "of", "a"]) if rng.random() < 0.35 else f"word{rng.randrange(900)}" for _ in range(80)) for _ in range(300)]
+    junk = [f"### $$$ %%% {i} " * 40 for i in range(100)]
+    table = spark.createDataFrame([(t,) for t in clean], "text string")
+    copied = table.orderBy(F.xxhash64("text")).first()["text"]
+    docs = spark.createDataFrame(list(enumerate([*clean, *junk, *[copied] * 300])), "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality.keep_running_text(docs).collect()}
+    assert len(kept & set(range(300))) >= 297 and not kept & set(range(300, 400))
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert neardup.near_duplicates(none).count() == 0
