@@ -1,4 +1,4 @@
-"""Remove passages that occur earlier in the corpus, found with suffix arrays over the repeated stretches."""
+"""Remove passages that occur earlier in the corpus, found by ranking the passages of repeated stretches."""
 
 from __future__ import annotations
 
@@ -73,8 +73,7 @@ def common_prefix_ranks(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     ``left`` says how many bytes each position has to the end of its stretch;
     positions with fewer than ``PASSAGE`` get no meaningful rank. Prefix
     doubling: ranks by 8 bytes give ranks by 16, 32 and 64, and those the rank
-    by 100. Positions with one rank are an interval of the suffix array whose
-    common prefix has at least ``PASSAGE`` bytes.
+    by 100.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     ranks = np.zeros(len(data), np.uint64)
@@ -96,9 +95,8 @@ def repeated_ranges(table: pa.Table) -> pa.Table:
     ``mark``, and rows that repeat one whole are that one document.
 
     Equal stretches are ranked once: all but the earliest are repeats from end
-    to end. In the others, the interval of each passage in the suffix array
-    lists all its occurrences; the earliest stays. Neighbouring repeats of a
-    stretch are reported as one range.
+    to end. In the others, the earliest passage of each rank stays.
+    Neighbouring repeats of a stretch are reported as one range.
     """
     table = table.sort_by([("doc_id", "ascending"), ("mark", "ascending"), ("start", "ascending")])
     docs, marks, origin = (table[c].to_numpy() for c in ("doc_id", "mark", "start"))
