@@ -26,7 +26,8 @@ from riverline.llm.terms import bytes_but, text_words
 BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
 WORD = bytes_but([*BREAKS, 0x20, 0x09])
 BREAK = ~bytes_but(BREAKS)
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
+ROWS_PER_BATCH = 50_000
 # A tile covers 1024 x 1024 numbers; the first 8 x 8 tiles may be dense, where one cell in 16 is met.
 TILE_BITS, DENSE_TILES, DENSE_SHARE = 10, 8, 16
 CHUNK = "chunk long, lang string, length long, codes binary, words array<string>, counts array<long>"
@@ -113,6 +114,10 @@ def tile_counts(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*keys, found]), np.concatenate([*counts, times])
 
 
+def _rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield from pa.table(columns).to_batches(ROWS_PER_BATCH)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Neighbouring words of each chunk with their counts."""
     for batch in batches:
@@ -121,7 +126,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = (ids[:-1] > 0) & (ids[1:] > 0)
             keys, counts = tile_counts(ids[:-1][both], ids[1:][both])
             chunk = np.full(len(keys), batch["chunk"][row].as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (chunk, keys, counts)], ["chunk", "key", "n"])
+            yield from _rows(chunk=chunk, key=keys, n=counts)
 
 
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +142,7 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pair = np.where(keys[at] == here, numbers[at], 0)
             both = (pair[:-1] > 0) & (pair[1:] > 0)
             found, counts = tile_counts(pair[:-1][both], ids[2:][both])
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["key", "n"])
+            yield from _rows(key=found, n=counts)
 
 
 def _numbered(rows: DataFrame, names: list[str], name: str) -> DataFrame:
