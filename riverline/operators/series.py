@@ -102,3 +102,32 @@ def row_number_in_series(key: str = "station_code") -> Column:
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop the halo copies and the block bookkeeping columns."""
     return df.filter(F.col(OWN)).drop(OWN, BLOCK, "_day", "_start")
+
+
+def with_neighbours(readings: DataFrame, reach: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``_near``: the levels of up to ``reach`` readings on either side and of the reading itself.
+
+    Readings are numbered by a count per gauge and day, then cut into blocks
+    of ``block_rows``; those near an edge are copied into the block beside it.
+    """
+    if block_rows < reach:
+        raise ValueError("block_rows must be at least the reach")
+    key, day = "station_code", F.to_date("ts").alias("_day")
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = readings.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    within = Window.partitionBy(key, "_day").orderBy("ts", "seq")
+    placed = readings.withColumn("_day", F.to_date("ts")).join(days, [key, "_day"])
+    placed = placed.withColumn("_place", F.col("_start") + F.row_number().over(within)).drop("_day", "_start")
+    block = [F.floor((F.col("_place") + shift) / block_rows) for shift in (0, -reach, reach)]
+    copies = placed.withColumn(OWN, block[0]).withColumn(BLOCK, F.explode(F.array_distinct(F.array(*block))))
+    around = Window.partitionBy(key, BLOCK).orderBy("_place").rowsBetween(-reach, reach)
+    near = copies.withColumn("_near", F.collect_list(F.struct("level")).over(around))
+    return near.filter(F.col(OWN) == F.col(BLOCK)).drop(OWN, BLOCK, "_place")
+
+
+def join_by_gauge(rows: DataFrame, table: DataFrame, how: str = "inner", spread: int = 32) -> DataFrame:
+    """Join ``table``, with one row per gauge, to rows with a ``seq``; a gauge's rows go to ``spread`` tasks."""
+    salted = rows.withColumn("_salt", F.pmod("seq", F.lit(spread)).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return salted.join(copies, ["station_code", "_salt"], how).drop("_salt")

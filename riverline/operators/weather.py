@@ -83,6 +83,22 @@ def parameter_series(weather: DataFrame) -> DataFrame:
     return long.filter(F.col("value").isNotNull())
 
 
+def climate_report(weather: DataFrame) -> DataFrame:
+    """Monthly mean and extremes of each charted measure per device, and the change on the same month a year before.
+
+    The mean is that of the daily means, so a day with many items weighs no more than others.
+    """
+    values = parameter_series(weather).filter(~F.isnan("value"))
+    daily = values.groupBy("device_id", "measure", F.to_date("ts").alias("_day")).agg(
+        F.avg("value").alias("_mean"), F.min("value").alias("_min"), F.max("value").alias("_max"))
+    monthly = daily.groupBy("device_id", "measure", F.trunc("_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("_mean").alias("mean_value"),
+        F.min("_min").alias("min_value"), F.max("_max").alias("max_value"))
+    year_before = Window.partitionBy("device_id", "measure").orderBy(
+        F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    return monthly.withColumn("change_on_year", F.col("mean_value") - F.max("mean_value").over(year_before))
+
+
 def numeric_payload(items: DataFrame) -> DataFrame:
     """Every numeric payload key of each item, known measures and extra keys alike."""
     sel = distinct_items(items).filter(

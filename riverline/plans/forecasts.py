@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from riverline.operators import forecasts as fc
 from riverline.operators import readings as rd
 from riverline.operators import runs
+from riverline.operators import verification as vf
 from riverline.plans.gauge import gauge_lines, gauge_readings
 from riverline.session import new_work_dir
 from riverline.sources import store
@@ -56,6 +57,11 @@ def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_summary(_rows(spark, folder))
 
 
+def verify_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors and missed alerts of the stored forecasts per gauge and hour ahead."""
+    return vf.verify_forecasts(_rows(spark, folder), gauge_readings(spark, folder))
+
+
 def river_snapshot(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The river dashboard record of every gauge."""
     latest = rd.latest_readings(gauge_lines(spark, folder))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverline.operators import features as feat
+from riverline.operators import levels as lv
+from riverline.operators import rain
 from riverline.operators import readings as rd
 from riverline.sources.gauge import read_gauge_lines
-from riverline.sources.tables import table_path
+from riverline.sources.tables import read_table, table_path
+from riverline.sources.weather import read_weather
 
 
 def gauge_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +63,27 @@ def history_sufficiency(spark: SparkSession, folder: str) -> DataFrame:
     return rd.history_sufficiency(gauge_readings(spark, folder))
 
 
+def screen_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean reading marked as sentinel, spike or ok."""
+    return lv.screen_levels(gauge_readings(spark, folder))
+
+
+def flood_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of each gauge outside the normal band."""
+    return lv.flood_episodes(gauge_readings(spark, folder))
+
+
+def gauge_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of each gauge that exceeds its reporting interval."""
+    return lv.gauge_gap_report(gauge_readings(spark, folder))
+
+
+def fill_gauge_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings with missing rain taken from the nearest weather station."""
+    weather = read_weather(read_table(spark, folder, "weather_items"))
+    return rain.fill_gauge_rain(gauge_lines(spark, folder), weather, read_table(spark, folder, "stations"))
+
+
 def _feature_query(spark: SparkSession, folder: str, names: list[str], keyed: bool) -> DataFrame:
     f = feat.with_features(gauge_readings(spark, folder), names)
     lead = ["station_code", "seq"] if keyed else ["seq"]

@@ -58,6 +58,11 @@ def parameter_series(spark: SparkSession, folder: str) -> DataFrame:
     return wx.parameter_series(read_weather(spark, folder))
 
 
+def climate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly climate of each station, with the change on the year before."""
+    return wx.climate_report(read_weather(spark, folder))
+
+
 def latest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Current conditions per weather station."""
     return wx.latest_weather(_items(spark, folder))
