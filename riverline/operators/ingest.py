@@ -8,12 +8,13 @@ its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverline.functions.parsing import strip_ws
 from riverline.operators.readings import typed_lines
 from riverline.sources.feed import LEVEL_DATATYPE
+from riverline.sources.store import on_dates_of
 
 ARRIVAL = ("fetched_at", "response_id", "position")
 
@@ -37,11 +38,8 @@ def known_times(lines: DataFrame) -> DataFrame:
     return typed_lines(lines).filter(F.col("ts").isNotNull()).select("station_code", "ts").distinct()
 
 
-def _earliest(value_filter: bool):
-    order = F.struct(*ARRIVAL)
-    if value_filter:
-        order = F.when(F.col("value").isNotNull(), order)
-    return F.min_by(F.struct("value", "response_id"), order)
+def _earliest() -> Column:
+    return F.min_by(F.struct("value", "response_id"), F.when(F.col("value").isNotNull(), F.struct(*ARRIVAL)))
 
 
 def new_readings(parsed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def new_readings(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     valid history time) or 'new timestamp'. Only the two 'new' are accepted.
     """
     cand = _polled_level_records(parsed).filter(F.col("ts").isNotNull())
-    keyed = cand.groupBy("station_code", "ts").agg(_earliest(True).alias("_first"))
+    keyed = cand.groupBy("station_code", "ts").agg(_earliest().alias("_first"))
     keys = keyed.select("station_code", "ts")
     known = (
         known_times(lines).join(keys, ["station_code", "ts"], "left_semi")
@@ -78,25 +76,26 @@ def new_readings(parsed: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def feed_candidates(parsed: DataFrame) -> DataFrame:
-    """Per (gauge, time), the earliest level record by fetch time, response and position."""
+    """Per (gauge, time), the earliest level record by fetch time, response and position, with its date."""
     cand = filter_gauge_feed(parsed).filter(F.col("ts").isNotNull())
-    first = cand.groupBy("station_code", "ts").agg(_earliest(False).alias("_first"))
-    return first.select(
-        "station_code", "ts", F.col("_first.value").alias("level"),
-        F.col("_first.response_id").alias("response_id"),
-    )
+    return earliest_records(cand.select(
+        "station_code", "ts", F.col("value").alias("level"), *ARRIVAL, F.to_date("ts").alias("date")))
+
+
+def earliest_records(records: DataFrame) -> DataFrame:
+    """Per (gauge, time), the record that arrived first, whatever the order of the rows."""
+    first = records.groupBy("station_code", "ts", "date").agg(F.min_by(F.struct("level", *ARRIVAL), F.struct(*ARRIVAL)).alias("_f"))
+    return first.select("station_code", "ts", "_f.*", "date")
 
 
-def unseen_readings(parsed: DataFrame, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Candidate readings whose time neither the history lines nor the store hold."""
-    cand = feed_candidates(parsed)
-    keys = ["station_code", "ts"]
-    known = known_times(lines)
-    if stored is not None:
-        known = known.unionByName(stored.select(*keys))
-    # Restrict the (large) known side to the feed's keys before the anti join.
-    known = known.join(cand.select(*keys), keys, "left_semi")
-    return cand.join(known, keys, "left_anti")
+def unseen_readings(candidates: DataFrame, *known: DataFrame) -> DataFrame:
+    """Candidates whose (gauge, time) none of the ``known`` tables, partitioned by date, holds.
+
+    Of those tables only the dates of the candidates are read, so the candidates should be staged.
+    """
+    for table in known:
+        candidates = candidates.join(on_dates_of(table, candidates).select("station_code", "ts"), ["station_code", "ts"], "left_anti")
+    return candidates
 
 
 def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:

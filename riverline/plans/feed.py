@@ -71,21 +71,31 @@ def append_readings(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, path)
 
 
+def write_known_times(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """The valid times of all history lines per gauge as a table partitioned by date.
+
+    Ingest runs look new readings up here instead of reading the whole history again.
+    """
+    times = ingest.known_times(lines).withColumn("date", F.to_date("ts"))
+    times.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    return spark.read.schema(times.schema).parquet(path)
+
+
 def run_feed_ingest(
-    spark: SparkSession, responses: DataFrame, lines: DataFrame, store_path: str, work_dir: str
+    spark: SparkSession, responses: DataFrame, known: DataFrame, store_path: str, work_dir: str
 ) -> DataFrame:
-    """One ingest run: parse polls, keep new level readings, append them, return them.
+    """One ingest run: parse polls, keep level readings of new times, append them, return them.
 
     Failed polls and malformed bodies give no records. A time is new when
-    neither the landed history lines nor the reading store hold it; the new
+    neither ``known`` (see :func:`write_known_times`) nor the reading store holds
+    it; of both only the dates of the polled readings are read. The new
     rows are staged once (so the result does not change after the append)
     and appended to the store, which is created when absent. A repeated run
     appends nothing.
     """
-    parsed = feed_src.parse_gauge_feed(responses)
-    stored = store.read_store(spark, store_path) if store._exists(spark, store_path) else None
-    fresh = ingest.unseen_readings(parsed, lines, stored)
-    staged = store.stage(spark, fresh, store.child(work_dir, "staged"))
+    polled = store.stage(spark, ingest.feed_candidates(feed_src.parse_gauge_feed(responses)), store.child(work_dir, "polled"))
+    stored = [store.read_store(spark, store_path)] if store._exists(spark, store_path) else []
+    staged = store.stage(spark, ingest.unseen_readings(polled, known, *stored), store.child(work_dir, "staged"))
     store.append_new(spark, store_path, feed_rows(staged))
     return staged.select("station_code", "ts", "level", "response_id")
 
@@ -93,7 +103,6 @@ def run_feed_ingest(
 def ingest_gauge_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest job over all landed polls, appending to a new reading store."""
     work = new_work_dir(spark, "ingest")
+    known = write_known_times(spark, gauge_lines(spark, folder), store.child(work, "known"))
     return run_feed_ingest(
-        spark, read_table(spark, folder, "feed_responses"), gauge_lines(spark, folder),
-        store.child(work, "readings"), store.child(work, "run"),
-    )
+        spark, read_table(spark, folder, "feed_responses"), known, store.child(work, "readings"), store.child(work, "run"))

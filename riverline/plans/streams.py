@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverline.plans.feed import write_known_times
 from riverline.plans.forecasts import DEFAULT_AS_OF
 from riverline.plans.gauge import gauge_lines
 from riverline.session import new_work_dir
@@ -17,11 +18,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Readings appended by the streaming ingest after consuming all landed polls."""
     work = new_work_dir(spark, "stream-ingest")
     target = store.child(work, "appended")
-    jobs.start_feed_ingest(spark, table_path(folder, "feed_responses"), gauge_lines(spark, folder),
-                           target, store.child(work, "checkpoint"))
-    if not store._exists(spark, target):
-        return spark.createDataFrame([], jobs.APPENDED_SCHEMA).drop("date")
-    return store.read_store(spark, target, jobs.APPENDED_SCHEMA).drop("date")
+    known = write_known_times(spark, gauge_lines(spark, folder), store.child(work, "known"))
+    jobs.start_feed_ingest(spark, table_path(folder, "feed_responses"), known, target, store.child(work, "checkpoint"))
+    return jobs.appended_readings(spark, target)
 
 
 def stream_latest_weather(spark: SparkSession, folder: str) -> DataFrame:

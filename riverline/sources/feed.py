@@ -18,7 +18,8 @@ FEED_RECORD = T.StructType([
     ])),
     T.StructField("dataValue", T.StringType()),
 ])
-FEED_BODY = T.ArrayType(FEED_RECORD)
+# A body inside one more pair of brackets, its elements kept as their own JSON text.
+WRAPPED_BODY = T.ArrayType(T.ArrayType(T.StringType()))
 LEVEL_DATATYPE = "HHS"
 
 
@@ -28,20 +29,23 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def feed_records(responses: DataFrame) -> DataFrame:
-    """One row per array element of each parsable body, with its raw fields.
+    """One row per element of each body that is a JSON array, with its raw fields.
 
-    Failed polls (NULL body), malformed JSON and bodies that are not a JSON
-    array give no rows. ``position`` is 1 for the first (newest) element.
+    Failed polls (NULL body), malformed JSON, text after the array and bodies
+    of another kind give no rows. Elements are read one by one: one that is no
+    record has NULL fields and leaves those beside it alone. ``position`` is 1
+    for the first (newest) element.
     """
-    body = F.from_json("body", FEED_BODY)
-    parsed = responses.filter(F.ltrim("body", F.lit(WHITE_SPACE)).startswith("[")).select(
-        "response_id", "fetched_at", F.col("station_code").alias("requested_code"),
-        body.alias("_records"),
+    # Inside brackets the body must be the only element, so text after the array is noticed.
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), WRAPPED_BODY)
+    arrays = responses.filter(F.ltrim("body", F.lit(WHITE_SPACE)).startswith("[")).select(
+        "response_id", "fetched_at", F.col("station_code").alias("requested_code"), wrapped.alias("_body"),
     )
+    parsed = arrays.filter(F.size("_body") == 1).withColumn("_records", F.get("_body", 0))
     return parsed.select(
         "response_id", "fetched_at", "requested_code",
-        F.posexplode("_records").alias("_pos", "_rec"),
-    ).select(
+        F.posexplode("_records").alias("_pos", "_text"),
+    ).withColumn("_rec", F.from_json("_text", FEED_RECORD)).select(
         "response_id",
         (F.col("_pos") + 1).cast("int").alias("position"),
         "fetched_at",

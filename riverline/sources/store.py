@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverline.session import new_work_dir
+
 READING_STORE_SCHEMA = T.StructType([
     T.StructField("station_code", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -22,6 +24,8 @@ READING_STORE_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 KEY = ["station_code", "ts"]
+# Dates that a filter names one by one.
+MOST_DATES = 2000
 
 
 class SchemaMismatchError(ValueError):
@@ -49,20 +53,34 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType = READING_ST
     return df.select(*schema.fieldNames())
 
 
+def on_dates_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table partitioned by ``date`` that lies on the dates of ``rows``.
+
+    The dates are named in the filter, so only their folders are read. Beyond
+    ``MOST_DATES`` of them, all folders between the first and the last are.
+    """
+    dates = [r[0] for r in rows.select("date").dropna().distinct().limit(MOST_DATES + 1).collect()]
+    if len(dates) <= MOST_DATES:
+        return table.filter(F.col("date").isin(dates))
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    return table.filter(F.col("date").between(first, last))
+
+
 def append_new(
     spark: SparkSession, path: str, rows: DataFrame, key: list[str] = KEY,
-    schema: T.StructType = READING_STORE_SCHEMA, partition_by: str = "date",
+    schema: T.StructType = READING_STORE_SCHEMA,
 ) -> None:
-    """Append ``rows`` whose key the table lacks; create the table when absent.
+    """Append ``rows`` whose key the table lacks; create the table, partitioned by ``date``, when absent.
 
     ``rows`` must hold the table's columns; keys repeated inside ``rows``
     must already be resolved by the caller.
     """
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if _exists(spark, path):
-        stored = read_store(spark, path, schema).select(*key)
+        rows = stage(spark, rows, new_work_dir(spark, "append"))
+        stored = on_dates_of(read_store(spark, path, schema), rows).select(*key)
         rows = rows.join(stored, key, "left_anti")
-    rows.write.mode("append").partitionBy(partition_by).parquet(path)
+    rows.write.mode("append").partitionBy("date").parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every query is checkpointed, so a stopped stream restarts where it left off.
 Sinks are written from ``foreachBatch`` in a way that is safe to repeat: the
-ingest appends only keys its table lacks, and the dashboard states are
+ingest appends only records its table lacks, and the dashboard states are
 complete aggregates that overwrite their table. There is no watermark: a
 late reading of any age is kept if its time is new, and an older item never
 replaces a newer one because the state keeps the greatest by time.
@@ -23,6 +23,7 @@ from riverline.operators import ingest
 from riverline.operators.readings import typed_lines
 from riverline.operators.runs import forecast_due
 from riverline.plans import models
+from riverline.session import new_work_dir
 from riverline.sources import store
 from riverline.sources.feed import parse_gauge_feed
 from riverline.sources.tables import PAYLOAD_MEASURES, SCHEMAS
@@ -32,7 +33,9 @@ APPENDED_SCHEMA = T.StructType([
     T.StructField("station_code", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
     T.StructField("level", T.DoubleType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("response_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
     T.StructField("date", T.DateType()),
 ])
 
@@ -60,27 +63,41 @@ def _run(query, once: bool):
 
 
 def start_feed_ingest(
-    spark: SparkSession, feed_path: str, lines: DataFrame, target: str, checkpoint: str,
+    spark: SparkSession, feed_path: str, known: DataFrame, target: str, checkpoint: str,
     once: bool = True, files_per_batch: int = 1,
 ):
-    """Stream landed polls into ``target``; each new (gauge, time) is appended once.
+    """Stream landed polls into ``target``, whose readings :func:`appended_readings` gives.
 
-    Within a micro-batch the earliest record by fetch time wins; a key
-    already in the table or known to the history is never appended again,
-    so replayed batches and repeated polls add nothing.
+    A record of a time that ``known`` (a table partitioned by date) lacks is appended with the key of its
+    arrival, unless one that arrived no later is there. So polls may land in any order, and a
+    replayed batch or a repeated poll adds nothing. Each batch reads only the dates of its own readings.
     """
     polls = _source(spark, feed_path, "feed_responses", files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read_store(spark, target, APPENDED_SCHEMA) if store._exists(spark, target) else None
-        fresh = ingest.unseen_readings(parse_gauge_feed(batch), lines, stored)
-        store.append_new(spark, target, fresh.withColumn("date", F.to_date("ts")), schema=APPENDED_SCHEMA)
+        records = ingest.feed_candidates(parse_gauge_feed(batch))
+        records = store.stage(spark, records, new_work_dir(spark, f"polls-{batch_id}"))
+        fresh = ingest.unseen_readings(records, known)
+        if store._exists(spark, target):
+            held = store.on_dates_of(store.read_store(spark, target, APPENDED_SCHEMA), records)
+            arrival = [F.struct(*[F.col(f"{side}.{c}") for c in ingest.ARRIVAL]) for side in ("h", "r")]
+            same = (F.col("h.station_code") == F.col("r.station_code")) & (F.col("h.ts") == F.col("r.ts"))
+            fresh = fresh.alias("r").join(held.alias("h"), same & (arrival[0] <= arrival[1]), "left_anti")
+        fresh.select(APPENDED_SCHEMA.fieldNames()).write.mode("append").partitionBy("date").parquet(target)
 
     writer = polls.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="15 minutes")
     return _run(writer.start(), once)
 
 
+def appended_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings a feed stream has appended: per (gauge, time) the record that arrived first."""
+    held = spark.createDataFrame([], APPENDED_SCHEMA)
+    if store._exists(spark, target):
+        held = store.read_store(spark, target, APPENDED_SCHEMA)
+    return ingest.earliest_records(held).select("station_code", "ts", "level", "response_id")
+
+
 def _overwrite_state(path: str, finish):
     def apply(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(path)

@@ -11,7 +11,8 @@ from riverline.functions.parsing import parse_feed_time
 from riverline.plans import feed, feed_sql
 from riverline.session import new_work_dir
 from riverline.sources import store
-from riverline.sources.tables import read_table
+from riverline.sources.feed import parse_gauge_feed
+from riverline.sources.tables import SCHEMAS, read_table
 from riverline.plans.gauge import gauge_lines
 from tests.oracle import assert_matches, duck
 
@@ -48,7 +49,7 @@ def test_ingest_is_repeat_safe(spark, sf_small):
     work = new_work_dir(spark, "ingest-test")
     path = store.child(work, "readings")
     responses = read_table(spark, sf_small, "feed_responses")
-    lines = gauge_lines(spark, sf_small)
+    lines = feed.write_known_times(spark, gauge_lines(spark, sf_small), store.child(work, "known"))
     first = feed.run_feed_ingest(spark, responses, lines, path, store.child(work, "a")).count()
     assert first > 0
     again = feed.run_feed_ingest(spark, responses, lines, path, store.child(work, "b")).count()
@@ -74,3 +75,32 @@ def test_append_keeps_first_write(spark, sf_small):
     fed = out.filter(F.col("source") == "feed")
     assert hist > 0 and fed.count() > 0
     assert fed.filter(F.col("rain").isNotNull()).count() == 0
+
+
+def test_repeated_append_reads_only_the_dates_concerned(spark):
+    """A second append adds only new keys, and the lookup names the dates of its rows."""
+    path = store.child(new_work_dir(spark, "dates-test"), "t")
+    row = lambda day, level: ("g", dt.datetime(2024, 1, day), level, None, "feed", dt.date(2024, 1, day))
+    rows = lambda *given: spark.createDataFrame([row(*g) for g in given], store.READING_STORE_SCHEMA)
+    store.append_new(spark, path, rows((1, 1.0), (2, 2.0), (3, 3.0)))
+    for _ in range(2):
+        store.append_new(spark, path, rows((2, 9.0), (4, 4.0)))
+    assert sorted((r.date.day, r.level) for r in store.read_store(spark, path).collect()) == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0)]
+    part = store.on_dates_of(store.read_store(spark, path), rows((2, 9.0), (4, 4.0)))
+    assert sorted(name.rsplit("date=")[1][:10] for name in {r[0] for r in part.select(F.input_file_name()).distinct().collect()}) == [
+        "2024-01-02", "2024-01-04"]
+
+
+def test_feed_elements_are_read_one_by_one(spark):
+    """Bodies made up for the test: an odd element beside a good record, and text that is no array."""
+    good = '{"id":{"stationCode":"g","datatypeCode":"HHS","dataTime":"2024-05-01T10:00:00"},"dataValue":%s}'
+    quoted_zero = '"0"'
+    bodies = {
+        1: f"[{good % 1.5}, 7, null, {good % quoted_zero}]", 2: f" [{good % 2}] junk", 3: f"[{good % 2}], [{good % 2}]",
+        4: good % 2, 5: "[]", 6: f"[{good % 2}", 7: None, 8: f"\n[{good % 'null'}]\n", 9: '[{"id": 5, "dataValue": {"a": 1}}]',
+    }
+    rows = [(i, "g", dt.datetime(2024, 5, 1), 200, body) for i, body in bodies.items()]
+    polls = spark.createDataFrame(rows, SCHEMAS["feed_responses"])
+    got = {(r.response_id, r.position): (r.station_code, r.value) for r in parse_gauge_feed(polls).collect()}
+    assert got == {(1, 1): ("g", 1.5), (1, 2): (None, None), (1, 3): (None, None), (1, 4): ("g", 0.0),
+                   (8, 1): ("g", None), (9, 1): (None, None)}
