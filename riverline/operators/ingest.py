@@ -34,8 +34,9 @@ def filter_gauge_feed(parsed: DataFrame) -> DataFrame:
 
 
 def known_times(lines: DataFrame) -> DataFrame:
-    """Distinct valid (gauge, time) keys of the history lines, whatever their level."""
-    return typed_lines(lines).filter(F.col("ts").isNotNull()).select("station_code", "ts").distinct()
+    """Distinct valid (gauge, time) keys of the history lines, whatever their level, with their date."""
+    times = typed_lines(lines).filter(F.col("ts").isNotNull()).select("station_code", "ts").distinct()
+    return times.withColumn("date", F.to_date("ts"))
 
 
 def _earliest() -> Column:
@@ -89,9 +90,9 @@ def earliest_records(records: DataFrame) -> DataFrame:
 
 
 def unseen_readings(candidates: DataFrame, *known: DataFrame) -> DataFrame:
-    """Candidates whose (gauge, time) none of the ``known`` tables, partitioned by date, holds.
+    """Candidates whose (gauge, time) none of the ``known`` tables holds.
 
-    Of those tables only the dates of the candidates are read, so the candidates should be staged.
+    Of tables laid out by ``date`` only the dates of the candidates are read, so the candidates should be staged.
     """
     for table in known:
         candidates = candidates.join(on_dates_of(table, candidates).select("station_code", "ts"), ["station_code", "ts"], "left_anti")

@@ -72,12 +72,13 @@ def append_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_known_times(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """The valid times of all history lines per gauge as a table partitioned by date.
+    """The valid times of all history lines per gauge, as a table sorted by date.
 
-    Ingest runs look new readings up here instead of reading the whole history again.
+    Runs that follow one another look new readings up here and skip the parts of
+    other dates, instead of reading the whole history again.
     """
-    times = ingest.known_times(lines).withColumn("date", F.to_date("ts"))
-    times.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+    times = ingest.known_times(lines)
+    times.sort("date").write.mode("overwrite").parquet(path)
     return spark.read.schema(times.schema).parquet(path)
 
 
@@ -87,8 +88,8 @@ def run_feed_ingest(
     """One ingest run: parse polls, keep level readings of new times, append them, return them.
 
     Failed polls and malformed bodies give no records. A time is new when
-    neither ``known`` (see :func:`write_known_times`) nor the reading store holds
-    it; of both only the dates of the polled readings are read. The new
+    neither ``known`` (the times of the history with their ``date``) nor the reading store holds
+    it; of both only the dates of the polled readings are looked at. The new
     rows are staged once (so the result does not change after the append)
     and appended to the store, which is created when absent. A repeated run
     appends nothing.
@@ -103,6 +104,6 @@ def run_feed_ingest(
 def ingest_gauge_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest job over all landed polls, appending to a new reading store."""
     work = new_work_dir(spark, "ingest")
-    known = write_known_times(spark, gauge_lines(spark, folder), store.child(work, "known"))
+    known = ingest.known_times(gauge_lines(spark, folder))
     return run_feed_ingest(
         spark, read_table(spark, folder, "feed_responses"), known, store.child(work, "readings"), store.child(work, "run"))

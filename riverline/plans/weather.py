@@ -99,7 +99,7 @@ def run_weather_load(spark: SparkSession, items: DataFrame, target: str, quarant
     )
     tagged = unique.withColumn("_reason", reason)
     bad = tagged.filter(F.col("_reason").isNotNull())
-    good = flatten_items(tagged.filter(F.col("_reason").isNull()), keep_extra=True)
+    good = flatten_items(tagged.filter(F.col("_reason").isNull()), ["extra_json"])
     good = good.withColumn("payload_date", parse_iso_date("date"))
     bad.select("device_id", "received_at", "extra_json", F.col(PAYLOAD).alias("payload"),
                F.col("_reason").alias("reason")).write.mode("overwrite").parquet(quarantine)

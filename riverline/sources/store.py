@@ -54,10 +54,10 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType = READING_ST
 
 
 def on_dates_of(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a table partitioned by ``date`` that lies on the dates of ``rows``.
+    """The part of a table that lies on the dates of ``rows``.
 
-    The dates are named in the filter, so only their folders are read. Beyond
-    ``MOST_DATES`` of them, all folders between the first and the last are.
+    The dates are named in the filter, so of a table partitioned or sorted by ``date`` only
+    their parts are read. Beyond ``MOST_DATES`` dates, all between the first and the last are.
     """
     dates = [r[0] for r in rows.select("date").dropna().distinct().limit(MOST_DATES + 1).collect()]
     if len(dates) <= MOST_DATES:

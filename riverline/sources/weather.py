@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return items.dropDuplicates()
 
 
-def flatten_items(items: DataFrame, keep_extra: bool = False) -> DataFrame:
-    """Device id without surrounding white space (case kept), payload texts, time and measures."""
+def flatten_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Device id without surrounding white space (case kept), payload texts, time, measures and the columns to ``keep``."""
     cols = [
         strip_ws("device_id").alias("device_id"),
         "received_at",
@@ -25,9 +27,7 @@ def flatten_items(items: DataFrame, keep_extra: bool = False) -> DataFrame:
         F.col(f"{PAYLOAD}.time").alias("time"),
         parse_payload_time(F.col(f"{PAYLOAD}.date"), F.col(f"{PAYLOAD}.time")).alias("ts"),
     ] + [F.col(f"{PAYLOAD}.{m}").alias(m) for m in PAYLOAD_MEASURES]
-    if keep_extra:
-        cols.append("extra_json")
-    return items.select(*cols)
+    return items.select(*cols, *keep)
 
 
 def read_weather(items: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def start_feed_ingest(
 ):
     """Stream landed polls into ``target``, whose readings :func:`appended_readings` gives.
 
-    A record of a time that ``known`` (a table partitioned by date) lacks is appended with the key of its
+    A record of a time that ``known`` (a table sorted by date) lacks is appended with the key of its
     arrival, unless one that arrived no later is there. So polls may land in any order, and a
     replayed batch or a repeated poll adds nothing. Each batch reads only the dates of its own readings.
     """

@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from riverline.operators.training import standardize
 from riverline.sources.exports import write_request_csvs
 from riverline.sources.feed import parse_gauge_feed
+from riverline.sources.tables import PAYLOAD_MEASURES
 
 
 def test_repeated_export_replaces_its_files(spark, tmp_path):
-    rows = spark.createDataFrame([("a", "2024-01-02", "09:00:00", 1.0), ("b", "2024-01-02", "09:00:00", 2.0)], "request_id string, date string, time string, humidity double")
-    columns = spark.createDataFrame([("a", ["date", "time"]), ("b", ["date", "time", "humidity"])], "request_id string, columns array<string>")
+    """Every file holds its request's columns and its lines in order of date, then time text."""
+    made = [("a", f"2024-01-{d:02}", f"{h:02}:00:00", d + h / 10) for d in range(1, 28) for h in range(24)]
+    odd = [("b", "2024-01-02", ' 9:00, "late"\n', None), ("b", "2024-01-02", None, 1e-7), ("c", "2024-01-01", "x", 1.0)]
+    fields = "request_id string, date string, time string, humidity double"
+    rows = spark.createDataFrame(made[::-1] + odd, fields).repartition(5)
+    rows = rows.withColumns({m: F.lit(None).cast("double") for m in PAYLOAD_MEASURES if m != "humidity"})
+    lists = [("a", ["date", "time", "humidity"]), ("b", ["date", "time", "temperature", "humidity"])]
+    columns = spark.createDataFrame(lists, "request_id string, columns array<string>")
     for _ in range(2):
-        write_request_csvs(spark, rows, columns, str(tmp_path / "out"))
-    assert len(list((tmp_path / "out").glob("request_id=*/part-*.csv"))) == 2
+        write_request_csvs(rows, columns, str(tmp_path / "out"))
+    files = {f.parent.name: f.read_text() for f in (tmp_path / "out").glob("request_id=*/part-*.csv")}
+    assert files == {
+        "request_id=a": "date,time,humidity\n" + "".join(f"{d},{t},{h}\n" for _, d, t, h in made),
+        "request_id=b": 'date,time,temperature,humidity\n2024-01-02,,,1.0E-7\n2024-01-02," 9:00, ""late"" ",,\n',
+    }
+    assert len(list((tmp_path / "out").glob("request_id=*/part-*"))) == 2
 
 
 def test_constant_gauge_scales_to_zero(spark):
