@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverline.llm.samples import sampled_texts
 from riverline.llm.storage import read
 from riverline.llm.toxicity import fit_logistic
 from riverline.llm.words import mixed, text_slices, word_hashes, word_spans
@@ -37,6 +38,10 @@ _CAPITAL[65:91] = True
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+# Every byte but those that continue a character.
+_LEADS = np.ones(256, bool)
+_LEADS[128:192] = False
+
 
 def _shares(marks: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Sum of ``marks`` within each stretch between neighbouring ``firsts``."""
@@ -58,7 +63,8 @@ def text_traits(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     traits[:, 0] = _shares(_SYMBOL[data], offsets) / np.maximum(np.diff(offsets), 1)
     traits[:, 1] = _shares(_CAPITAL[data], offsets) / letters
     traits[:, 3] = _shares(follows, firsts) / some
-    traits[:, 6] = _shares(ends - starts > 3, firsts) / some
+    letters_before = np.concatenate([[0], np.cumsum(_LEADS[data])])
+    traits[:, 6] = _shares(letters_before[ends] - letters_before[starts] > 3, firsts) / some
     breaks = np.flatnonzero(data == 10)
     for i in np.flatnonzero(count):
         own, times = np.unique(hashes[firsts[i] : firsts[i + 1]], return_counts=True)
@@ -144,14 +150,11 @@ def fit_scorer(docs: DataFrame) -> np.ndarray:
     known = table["pattern"].to_numpy()
     votes = known[:, None] // powers % 3
     junk, _ = estimate_labels(votes, table["n"].to_numpy().astype(float))
-    # By doc_id, since copies of one text would enter the sample together in an order of texts.
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_SAMPLE).select("text").toArrow()["text"].combine_chunks()
     features, labels = [np.empty((0, DIMENSIONS))], [np.empty(0)]
-    for chunk in sample.chunks if isinstance(sample, pa.ChunkedArray) else [sample]:
-        for _, data, offsets in text_slices(chunk):
-            traits, count = text_traits(data, offsets)
-            features.append(hashed_features(data, offsets, traits))
-            labels.append(junk[np.searchsorted(known, label_votes(traits, count) @ powers)])
+    for _, data, offsets in text_slices(sampled_texts(docs, docs, TRAINING_SAMPLE)):
+        traits, count = text_traits(data, offsets)
+        features.append(hashed_features(data, offsets, traits))
+        labels.append(junk[np.searchsorted(known, label_votes(traits, count) @ powers)])
     features, labels = np.concatenate(features), np.concatenate(labels)
     return fit_logistic(features, labels, np.ones(len(labels)), ridge=0.1, steps=25)
 
@@ -166,29 +169,27 @@ def junk_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.concatenate(scores)
 
 
+def _junk_score(docs: DataFrame) -> Callable[[str], Column]:
+    """A column function for the chance of junk, fitted on ``docs``; only the text goes through Python."""
+    weights = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(junk_scores(texts, weights.value))
+
+    return score
+
+
 def keep_running_text(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the scorer takes for running text, with all their columns.
 
     Rows with a null or empty text go. Rows that repeat are judged alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs))
-    at = docs.columns.index("text")
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(junk_scores(batch.column(at), shared.value) < REJECTED))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(_junk_score(docs)("text") < REJECTED)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Chance of junk for every document, and whether it is kept."""
     docs = read(spark, folder, "documents")
-    shared = spark.sparkContext.broadcast(fit_scorer(docs))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = junk_scores(batch.column(1), shared.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(scores < REJECTED)], ["doc_id", "junk_score", "kept"])
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, junk_score double, kept boolean")
+    scored = docs.select("doc_id", _junk_score(docs)("text").alias("junk_score"))
+    return scored.withColumn("kept", F.col("junk_score") < REJECTED)

@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverline.llm.samples import sampled_texts
 from riverline.llm.storage import read
 from riverline.session import ship_package
 
@@ -99,8 +100,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: toxic likelier) of every row of ``docs`` (``doc_id``, ``text``).
 
     Dictionaries and the thresholds of the gains are learned from
-    ``labelled`` (``doc_id``, ``text``, ``toxic``), at most ``TOXIC_SAMPLE``
-    toxic and ``ORDINARY_SAMPLE`` ordinary rows of it. Every document is scored
+    the documents that ``labelled`` (``doc_id``, ``toxic``) names, at most ``TOXIC_SAMPLE``
+    toxic and ``ORDINARY_SAMPLE`` ordinary ones. Every document is scored
     whole. A null text is an empty one. Without labels of both classes every
     score is the share of toxic labels (0 without any).
     """
@@ -109,7 +110,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     texts, labels, weights = [], [], []
     for label, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE)):
-        rows = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text").toArrow()["text"].to_pylist()
+        rows = sampled_texts(docs, known.where(F.col("toxic") == label), most).to_pylist()
         texts += rows
         labels += [label] * len(rows)
         weights += [counts.get(label, 0) / max(len(rows), 1)] * len(rows)
@@ -143,6 +144,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read(spark, folder, "labels").select(F.col("doc_id").alias("labelled_id"), "toxic")
-    labelled = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic")
+    labelled = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "toxic")
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= DECIDED).cast("int").alias("predicted"))
