@@ -7,9 +7,8 @@ stations. Sub-packages:
 * ``functions`` - column expressions (parsing, alert bands, compass points).
 * ``sources``   - readers and writers for the landed tables.
 * ``operators`` - per-station transformations, windows and aggregates.
-* ``models``    - the recurrent level forecaster, trained and applied on executors.
 * ``plans``     - whole jobs and named queries over a folder of tables.
 * ``streaming`` - Structured Streaming forms of the ingest and dashboard jobs.
 """
 
-__all__ = ["functions", "sources", "operators", "models", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -9,7 +9,10 @@ from riverline.operators import features as feat
 from riverline.operators import levels as lv
 from riverline.operators import rain
 from riverline.operators import readings as rd
+from riverline.operators import training as tr
+from riverline.session import new_work_dir
 from riverline.sources.gauge import read_gauge_lines
+from riverline.sources.store import child, stage
 from riverline.sources.tables import read_table, table_path
 from riverline.sources.weather import read_weather
 
@@ -140,40 +143,34 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_matrix(gauge_readings(spark, folder))
 
 
+def _scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaled features of all readings; the features are computed once and written for both passes."""
+    path = new_work_dir(spark, "feature-rows")
+    return tr.standardize(stage(spark, feat.feature_table(gauge_readings(spark, folder)), path))
+
+
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Per gauge z-scored feature vectors and levels."""
-    from riverline.operators.training import standardize as _standardize
-
-    return _standardize(gauge_readings(spark, folder)).select(
-        "station_code", "seq", "scaled_features", "scaled_level"
-    )
+    return _scaled(spark, folder).select("station_code", "seq", "scaled_features", "scaled_level")
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each 72-row window of scaled vectors with the next row's scaled level."""
-    from riverline.operators import training as tr
-
-    return tr.training_sequences(tr.standardize(gauge_readings(spark, folder)))
+    return tr.training_sequences(_scaled(spark, folder))
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train, validation or test for each training sample, in time order."""
-    from riverline.operators.training import chronological_split as _split
-
-    return _split(gauge_readings(spark, folder)).select("station_code", "sample_no", "seq", "split")
+    return tr.chronological_split(gauge_readings(spark, folder)).select("station_code", "sample_no", "seq", "split")
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out RMSE, MAE and R-squared of the previous-level stand-in predictor."""
-    from riverline.operators import training as tr
-
     return tr.regression_metrics(tr.persistence_scores(gauge_readings(spark, folder)))
 
 
 def model_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Grade of each gauge's stand-in predictor by its test R-squared."""
-    from riverline.operators import training as tr
-
     return tr.model_grade(tr.regression_metrics(tr.persistence_scores(gauge_readings(spark, folder))))
 
 
@@ -199,9 +196,6 @@ def run_gauge_load(spark: SparkSession, lines: DataFrame, target: str, quarantin
 
 def load_gauge_history(spark: SparkSession, folder: str) -> DataFrame:
     """The gauge history load job, written to a new table."""
-    from riverline.session import new_work_dir
-    from riverline.sources.store import child
-
     work = new_work_dir(spark, "gauge-load")
     return run_gauge_load(spark, gauge_lines(spark, folder), child(work, "readings"), child(work, "quarantine"))
 
@@ -219,7 +213,4 @@ def write_feature_table(spark: SparkSession, readings: DataFrame, path: str) ->
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The feature job: every gauge's named features written as a table."""
-    from riverline.session import new_work_dir
-    from riverline.sources.store import child
-
     return write_feature_table(spark, gauge_readings(spark, folder), child(new_work_dir(spark, "features"), "table"))

@@ -1,4 +1,4 @@
-"""Streaming jobs: feed ingest, current weather, river alerts, forecast refresh.
+"""Streaming jobs: feed ingest, current weather, river alerts.
 
 Every query is checkpointed, so a stopped stream restarts where it left off.
 Sinks are written from ``foreachBatch`` in a way that is safe to repeat: the
@@ -10,9 +10,6 @@ replaces a newer one because the state keeps the greatest by time.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +18,6 @@ from riverline.functions.bands import alert_band
 from riverline.functions.parsing import strip_ws
 from riverline.operators import ingest
 from riverline.operators.readings import typed_lines
-from riverline.operators.runs import forecast_due
-from riverline.plans import models
 from riverline.session import new_work_dir
 from riverline.sources import store
 from riverline.sources.feed import parse_gauge_feed
@@ -147,34 +142,3 @@ def start_river_alerts(
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return _run(writer.start(), once)
-
-
-def start_forecast_refresh(
-    spark: SparkSession, lines_path: str, log: DataFrame, model_path: str, forecast_path: str,
-    log_path: str, work: str, checkpoint: str, as_of: str | None = None, once: bool = True,
-    max_epochs: int = models.DEFAULT_EPOCHS, force: bool = False,
-):
-    """Each hour by the clock, forecast the due gauges; the run log records only successes.
-
-    A check runs whether or not readings arrived. It reads the history and the
-    run log afresh and counts from its own time, or from ``as_of`` if given.
-    With ``force`` every gauge is due. A check repeated after a stop works in
-    a new folder.
-    """
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        now = as_of or dt.datetime.now().isoformat(sep=" ")
-        history = spark.read.schema(SCHEMAS["gauge_history"]).parquet(lines_path)
-        logs = log
-        if store._exists(spark, log_path):
-            logs = log.unionByName(spark.read.parquet(log_path))
-        due = forecast_due(history.select("station_code").distinct(), logs, now, force).filter("due")
-        chosen = history.join(due.select("station_code"), "station_code", "left_semi")
-        if not chosen.isEmpty():
-            models.run_production(spark, chosen, logs, model_path, forecast_path, log_path,
-                                  store.child(work, f"check-{uuid.uuid4().hex}"), as_of=now, max_epochs=max_epochs)
-
-    writer = ticks.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 hour")
-    return _run(writer.start(), once)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from riverline.operators.features import feature_table
 from riverline.operators.training import standardize
 from riverline.sources.exports import write_request_csvs
 from riverline.sources.feed import parse_gauge_feed
@@ -34,7 +35,7 @@ def test_repeated_export_replaces_its_files(spark, tmp_path):
 def test_constant_gauge_scales_to_zero(spark):
     start = datetime(2024, 1, 1)
     rows = [("g", start + timedelta(hours=i), 2.3, 0.0, i) for i in range(100)]
-    scaled = standardize(spark.createDataFrame(rows, "station_code string, ts timestamp_ntz, level double, rain double, seq long"))
+    scaled = standardize(feature_table(spark.createDataFrame(rows, "station_code string, ts timestamp_ntz, level double, rain double, seq long")))
     assert all(abs(r["scaled_level"]) < 1e-9 for r in scaled.collect())
 
 
