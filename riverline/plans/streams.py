@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riverline.plans.feed import write_known_times
 from riverline.plans.gauge import gauge_lines

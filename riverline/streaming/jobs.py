@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverline.functions.bands import alert_band
-from riverline.functions.parsing import strip_ws
 from riverline.operators import ingest
 from riverline.operators.readings import typed_lines
 from riverline.session import new_work_dir
