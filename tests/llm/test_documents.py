@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riverline.llm import licenses, mixing, neardup, packing, quality, repeats, sharding, toxicity
+from riverline.llm import license_texts, licenses, mixing, neardup, packing, quality, repeats, sharding, toxicity
 
 DOCS = "doc_id long, text string, source string, size string, row string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -186,6 +186,42 @@ def test_licences_count_every_phrase(spark):
     assert found[6] == (1, 0, None, None, "", "")
 
 
+def test_wordings_equal_all_pairs(spark):
+    """Made-up licences of 4 to 150 words stand whole, changed, cut or scattered in made-up texts."""
+    rng = random.Random(12)
+    templates = [(f"t{i}", words(rng, n, 300)) for i, n in enumerate((4, 9, 16, 17, 40, 150))]
+    texts = [None, "", "w1"]
+    for _ in range(150):
+        passage = rng.choice(templates)[1].split()
+        passage = ["changed" if rng.random() < rng.choice([0, 0.1, 0.3]) else w for w in passage]
+        gap = rng.choice([0, 0, 5])
+        texts.append(f"{words(rng, rng.randrange(200))} {(' z' * gap + ' ').join(passage)}, {words(rng, rng.randrange(200))}")
+    expected = {}
+    for i, text in enumerate(texts):
+        listed, best = re.findall(r"\w+", text or ""), {}
+        for label, wording in templates:
+            own, span = set(wording.split()), 1
+            while span < len(wording.split()):
+                span *= 2
+            for at in range(0, max(len(listed) - span, 1), span):
+                share = len(own & set(listed[at : at + 2 * span])) / len(own)
+                if share >= licenses.CONTAINED:
+                    best[label] = max(best.get(label, 0), share)
+        expected[i] = (",".join(sorted(best)), pytest.approx(max(best.values(), default=0)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_statements(docs, templates).collect()}
+    assert found == expected and len({e[0] for e in expected.values()}) > 6
+
+
+def test_whole_licences_are_named(spark):
+    rng = random.Random(13)
+    rows = [(i, f"{words(rng, 90 + i)} {text.upper()} {words(rng, 300)}", "clash", "clash") for i, (_, text) in enumerate(license_texts.TEXTS)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, label string, words string")
+    found = licenses.license_statements(docs).collect()
+    assert len(found) == 2 * len(rows)
+    assert all(license_texts.TEXTS[r["doc_id"]][0] in r["labels"].split(",") for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up mild words stand for toxic ones."""
     rng = random.Random(8)
