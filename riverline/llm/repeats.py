@@ -1,8 +1,9 @@
-"""Remove passages that occur earlier in the corpus, found by ranking the passages of repeated stretches."""
+"""Find maximal repeats across documents in the suffix arrays of stretches that share a name, and remove all but the earliest."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverline.llm.storage import read, stored
+from riverline.llm.suffixes import RepeatTree, repeat_tree
 from riverline.llm.words import mixed, text_slices
 from riverline.session import ship_package
 
@@ -25,6 +27,8 @@ BYTES_PER_TASK = 1_500_000
 COMMON = 50_000
 STRETCHES = "name long, doc_id long, mark long, start long, stretch binary, common boolean"
 RANGES = "doc_id long, mark long, first long, last long"
+#: Rows with a ``length`` are groups of the places ranked from ``low`` to ``high``; the others are places, ranked ``low``.
+NODES = "low long, high long, length long, doc_id long, mark long, start long, _bin long"
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -88,44 +92,90 @@ def common_prefix_ranks(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def repeated_ranges(table: pa.Table) -> pa.Table:
-    """Byte ranges of each document that are covered by passages which also start earlier.
+@dataclass(frozen=True)
+class Stretches:
+    """The stretches of one task in the order of their documents; ``codes`` says which of the different ``texts`` each is."""
+
+    table: pa.Table
+    texts: list[bytes]
+    codes: np.ndarray
+    tree: RepeatTree
+    #: Index in ``texts`` of each string of the tree.
+    known: np.ndarray
+
+
+def scanned(table: pa.Table) -> Stretches:
+    """Order the stretches, and build the repeat tree of the different ones that share a passage.
 
     ``mark`` stands for the text, so a document is known by its ``doc_id`` and
     ``mark``, and rows that repeat one whole are that one document.
-
-    Equal stretches are ranked once: all but the earliest are repeats from end
-    to end. In the others, the earliest passage of each rank stays.
-    Neighbouring repeats of a stretch are reported as one range.
     """
     table = table.sort_by([("doc_id", "ascending"), ("mark", "ascending"), ("start", "ascending")])
-    docs, marks, origin = (table[c].to_numpy() for c in ("doc_id", "mark", "start"))
+    place = np.stack([table[c].to_numpy() for c in ("doc_id", "mark", "start")])
+    table = table.take(np.flatnonzero(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))))
     coded = pa.concat_arrays(table["stretch"].chunks).dictionary_encode()
-    stretches, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    firsts = np.unique(codes, return_index=True)[1]
-    sizes = np.array([len(s) for s in stretches])
-    # Rows that repeat one document have their stretches at the same places; neither is earlier.
-    lead = firsts[codes]
-    copies = np.flatnonzero((docs != docs[lead]) | (marks != marks[lead]) | (origin != origin[lead]))
-    begins = np.concatenate([[0], np.cumsum(sizes)])
-    left = np.repeat(begins[1:], sizes) - np.arange(begins[-1])
-    ranks = common_prefix_ranks(np.frombuffer(b"".join(stretches), np.uint8), left)
-    counts = sizes - PASSAGE + 1
-    own = np.repeat(np.arange(len(sizes)), counts)
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    # Positions stand in the order of the documents, so the first of each rank is its earliest.
-    found, place = ranks[begins[own] + within], np.arange(len(own))
-    earliest = np.zeros(len(ranks), np.int64)
-    earliest[found[::-1]] = place[::-1]
-    again = earliest[found] != place
-    opens = again & ~np.concatenate([[False], again[:-1] & (own[1:] == own[:-1])])
-    closes = again & ~np.concatenate([again[1:] & (own[1:] == own[:-1]), [False]])
-    rows = np.concatenate([copies, firsts[own[opens]]])
-    first = origin[rows] + np.concatenate([np.zeros(len(copies), np.int64), within[opens]])
-    last = origin[rows] + np.concatenate([sizes[codes[copies]], within[closes] + PASSAGE])
+    texts = coded.dictionary.to_pylist()
+    sizes = np.array([len(s) for s in texts])
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
+    whole = np.flatnonzero(left >= PASSAGE)
+    ranks = common_prefix_ranks(np.frombuffer(b"".join(texts), np.uint8), left)[whole]
+    shared = np.bincount(ranks)[ranks] > 1
+    known = np.unique(np.repeat(np.arange(len(sizes)), sizes)[whole[shared]])
+    return Stretches(table, texts, coded.indices.to_numpy(), repeat_tree([texts[i] for i in known], PASSAGE), known)
+
+
+def repeated_ranges(table: pa.Table) -> pa.Table:
+    """Byte ranges of each document that are covered by repeats which also start earlier.
+
+    Equal stretches are searched once: all but the earliest are repeats from
+    end to end. In the others, the repeat tree says which places repeat an
+    earlier one, and how far. Neighbouring places are reported as one range.
+    """
+    found = scanned(table)
+    docs, marks, origin = (found.table[c].to_numpy() for c in ("doc_id", "mark", "start"))
+    firsts = np.unique(found.codes, return_index=True)[1]
+    copies = np.flatnonzero(firsts[found.codes] != np.arange(len(docs)))
+    sizes = np.array([len(s) for s in found.texts])
+    tree = found.tree
+    string, offset = found.known[tree.string[tree.later]], tree.offset[tree.later]
+    order = np.lexsort((offset, string))
+    string, offset, end = string[order], offset[order], (offset + tree.reach)[order]
+    opens = np.flatnonzero(np.append(True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(string)])
+    ends = np.maximum.reduceat(end, opens) if len(opens) else end
+    rows = np.concatenate([copies, firsts[string[opens]]])
+    first = origin[rows] + np.concatenate([np.zeros(len(copies), np.int64), offset[opens]])
+    last = origin[rows] + np.concatenate([sizes[found.codes[copies]], ends])
     return pa.table({"doc_id": docs[rows], "mark": marks[rows], "first": first, "last": last})
 
 
+def repeat_nodes(table: pa.Table) -> pa.Table:
+    """Groups of maximal repeats and the places they point to, as ``NODES`` describes them."""
+    found = scanned(table)
+    tree, sizes = found.tree, np.array([len(s) for s in found.texts])
+    string, offset = found.known[tree.string], tree.offset
+    # A stretch that occurs several times is a repeat too, unless a group of the tree has it at full length.
+    grouped = np.zeros(len(sizes), bool)
+    grouped[string[(offset == 0) & (tree.near == sizes[string])]] = True
+    counts = np.bincount(found.codes, minlength=len(sizes))
+    alone = np.flatnonzero((counts > 1) & ~grouped)
+    own = len(string) + np.arange(len(alone))
+    low, high = np.concatenate([tree.low, own]), np.concatenate([tree.high, own])
+    length = np.concatenate([tree.length, sizes[alone]])
+    string, offset = np.concatenate([string, alone]), np.concatenate([offset, np.zeros(len(alone), np.int64)])
+    by_code = np.argsort(found.codes, kind="stable")
+    begins = np.cumsum(counts) - counts
+    ranks = np.repeat(np.arange(len(string)), counts[string])
+    within = np.arange(len(ranks)) - np.repeat(np.cumsum(counts[string]) - counts[string], counts[string])
+    rows = by_code[begins[string[ranks]] + within]
+    docs, marks, origin = (found.table[c].to_numpy()[rows] for c in ("doc_id", "mark", "start"))
+    none = lambda n: pa.nulls(n, pa.int64())
+    groups = [pa.array(low), pa.array(high), pa.array(length), none(len(low)), none(len(low)), none(len(low))]
+    places = [pa.array(ranks), none(len(ranks)), none(len(ranks)), pa.array(docs), pa.array(marks), pa.array(origin + offset[ranks])]
+    columns = [pa.concat_arrays([g, p]) for g, p in zip(groups, places, strict=True)]
+    bins = pa.array(np.full(len(columns[0]), table["_bin"][0].as_py()))
+    return pa.table([*columns, bins], ["low", "high", "length", "doc_id", "mark", "start", "_bin"])
+
+
 def _names(docs: DataFrame) -> DataFrame:
     """Every stretch's name with a mark of its text, whether the text has the name twice, and the bytes of its stretches there."""
 
@@ -186,8 +236,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(cut, STRETCHES), "repeated-stretches")
 
 
-def common_ranges(stretches: DataFrame) -> DataFrame:
-    """The ranges of :func:`repeated_ranges` for any number of stretches with one name.
+def common_passages(stretches: DataFrame) -> DataFrame:
+    """Every place of the repeated passages in any number of stretches with one name, with the earliest: ``low``, ``high``, ``place``, ``earliest``.
 
     Each passage is a row with a 128-bit hash. Its earliest place is a partial
     aggregate, and no join brings the rows of a common passage together.
@@ -200,21 +250,56 @@ def common_ranges(stretches: DataFrame) -> DataFrame:
     many = (firsts.agg(F.sum("n")).first()[0] or 0) / COMMON
     frequent = F.broadcast(firsts.where(F.col("n") > many))
     others = rows.join(frequent, ["low", "high"], "left_anti").join(firsts.where(F.col("n") <= many), ["low", "high"])
-    again = rows.join(frequent, ["low", "high"]).unionByName(others).where("place > earliest").select("place.*")
+    return rows.join(frequent, ["low", "high"]).unionByName(others)
+
+
+def common_ranges(stretches: DataFrame) -> DataFrame:
+    """The ranges of :func:`repeated_ranges` for any number of stretches with one name."""
+    again = common_passages(stretches).where("place > earliest").select("place.*")
     # Passages that start within one passage's length of each other leave no gap between them.
     near = F.floor(F.col("start") / PASSAGE)
     ranges = again.groupBy("doc_id", "mark", near.alias("near")).agg(F.min("start").alias("first"), (F.max("start") + PASSAGE).alias("last"))
     return ranges.drop("near")
 
 
-def earlier_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``mark``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
-    found = repeated_stretches(docs)
+def _binned(found: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Stretches dealt to tasks by name, and those whose names are too common for that, if any."""
     sizes = {r["common"]: r["size"] for r in found.groupBy("common").agg(F.sum(F.octet_length("stretch")).alias("size")).collect()}
     bins = -(-sizes.get(False, 0) // BYTES_PER_TASK) or 1
     rare = found.where("not common").drop("common").withColumn("_bin", F.pmod("name", F.lit(bins)))
-    ranges = rare.groupBy("_bin").applyInArrow(lambda t: repeated_ranges(t.drop_columns("_bin")), RANGES)
-    return ranges.unionByName(common_ranges(found.where("common"))) if True in sizes else ranges
+    return rare, found.where("common") if True in sizes else None
+
+
+def earlier_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark``, ``first`` and ``last`` of byte ranges of ``docs`` that repeat earlier passages; ranges may overlap."""
+    rare, common = _binned(repeated_stretches(docs))
+    ranges = rare.groupBy("_bin").applyInArrow(repeated_ranges, RANGES)
+    return ranges if common is None else ranges.unionByName(common_ranges(common))
+
+
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """All places of every repeat of ``PASSAGE`` bytes or more in ``docs`` (``doc_id``, ``text``): ``repeat``, ``length``, ``doc_id``, ``mark``, ``start``.
+
+    Rows with one ``repeat`` are the places of one byte string of ``length``
+    bytes; ``mark`` is a hash of the text. Repeats are maximal within a
+    stretch of neighbouring passages with one name, so a repeat that is longer
+    than its stretches appears as several that overlap. Equal texts are one
+    repeat of their whole length. Names too common for one task give repeats
+    of exactly ``PASSAGE`` bytes. Null and shorter texts have no repeats.
+    """
+    rare, common = _binned(repeated_stretches(docs))
+    nodes = stored(rare.groupBy("_bin").applyInArrow(repeat_nodes, NODES), "repeat-nodes")
+    ranked = nodes.where("length is not null").select("_bin", "length", F.concat_ws(":", "_bin", "low", "high", "length").alias("repeat"), F.explode(F.sequence("low", "high")).alias("low"))
+    columns = ["repeat", "length", "doc_id", "mark", "start"]
+    groups = ranked.join(nodes.where("length is null").drop("length"), ["_bin", "low"]).select(columns)
+    digest, size = F.sha2("text", 256), F.octet_length("text").cast("long")
+    texts = docs.where(F.octet_length("text") >= PASSAGE).select(digest.alias("repeat"), size.alias("length"), "doc_id", F.xxhash64("text").alias("mark"), F.lit(0).cast("long").alias("start")).distinct()
+    several = texts.groupBy("repeat").count().where("count > 1").select("repeat")
+    groups = groups.unionByName(texts.join(several, "repeat").select(columns))
+    if common is None:
+        return groups
+    passages = common_passages(common).select(F.concat_ws(":", F.hex("low"), F.hex("high")).alias("repeat"), F.lit(PASSAGE).cast("long").alias("length"), "place.*")
+    return groups.unionByName(passages.distinct())
 
 
 def remaining(text: bytes, ranges: list[dict]) -> tuple[bytes, int]:

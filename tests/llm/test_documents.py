@@ -7,12 +7,13 @@ import os
 import random
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riverline.llm import license_texts, licenses, mixing, neardup, packing, quality, repeats, sharding, toxicity
+from riverline.llm import license_texts, licenses, mixing, neardup, packing, quality, repeats, sharding, suffixes, toxicity
 
 DOCS = "doc_id long, text string, source string, size string, row string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -78,6 +79,47 @@ def test_repeats_equal_every_window(docs, texts, monkeypatch, task_bytes, common
     assert repeats.without_repeats(docs).count() == len(texts)
 
 
+def test_maximal_repeats_equal_brute_force():
+    rng = random.Random(14)
+    for _ in range(300):
+        letters = b"abc"[: rng.randrange(1, 4)]
+        strings = list({bytes(rng.choices(letters, k=rng.randrange(1, 40))): 0 for _ in range(rng.randrange(1, 7))})
+        least, expected = rng.choice([1, 2, 5]), {}
+        places = defaultdict(list)
+        for i, s in enumerate(strings):
+            for a in range(len(s)):
+                for b in range(a + least, len(s) + 1):
+                    places[s[a:b]].append((i, a))
+        for repeat, at in places.items():
+            left = {strings[i][a - 1] if a else (i,) for i, a in at}
+            right = {strings[i][a + len(repeat)] if a + len(repeat) < len(strings[i]) else (i,) for i, a in at}
+            if min(len(at), len(left), len(right)) > 1:
+                expected[repeat] = sorted(at)
+        tree = suffixes.repeat_tree(strings, least)
+        place = list(zip(tree.string.tolist(), tree.offset.tolist(), strict=True))
+        groups = [(sorted(place[a : b + 1]), n) for a, b, n in zip(tree.low, tree.high, tree.length, strict=True)]
+        assert {strings[at[0][0]][at[0][1] : at[0][1] + n]: at for at, n in groups} == expected and len(groups) == len(expected)
+
+
+@pytest.mark.parametrize("task_bytes", [repeats.BYTES_PER_TASK, 1000])
+def test_repeat_groups_hold_every_place(docs, texts, monkeypatch, task_bytes):
+    monkeypatch.setattr(repeats, "BYTES_PER_TASK", task_bytes)
+    found, places = defaultdict(set), defaultdict(set)
+    for r in repeats.repeat_groups(docs).collect():
+        found[r["repeat"], r["length"]].add((r["doc_id"], r["start"]))
+    data = [(t or "").encode() for t in texts]
+    for i, text in enumerate(data):
+        for at in range(len(text) - 99):
+            places[text[at : at + 100]].add((i, at))
+    together = defaultdict(set)
+    for (_, length), group in found.items():
+        assert length >= 100 and len(group) > 1 and len({data[i][a : a + length] for i, a in group}) == 1
+        for shift in range(length - 99):
+            moved = {(i, a + shift) for i, a in group}
+            together[data[min(moved)[0]][min(moved)[1] :][:100]] |= moved
+    assert together == {p: at for p, at in places.items() if len(at) > 1}
+
+
 def test_no_task_gathers_a_common_passage(spark, monkeypatch):
     """Made-up footer that every text ends with."""
     monkeypatch.setattr(repeats, "BYTES_PER_TASK", 5000)
