@@ -49,14 +49,24 @@ def suffix_array(strings: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     words = np.zeros(room, np.uint64)
     for at in range(8):
         words = words << np.uint64(8) | data[at : at + room]
-    ranks = np.unique(words, return_inverse=True)[1]
+    _, ranks, counts = np.unique(words, return_inverse=True, return_counts=True)
+    ranks = (np.cumsum(counts) - counts)[ranks]
     levels = [(8, ranks.astype(np.int32))]
-    while levels[-1][0] < sizes.max():
+    while True:
+        # A rank counts the suffixes before it, so only ties are sorted again. Ties that have ended stay.
         width = levels[-1][0]
-        inside = np.flatnonzero(left > width)
-        behind = np.full(room, room)
-        behind[inside] = ranks[inside + width]
-        ranks = np.unique(ranks << 32 | behind, return_inverse=True)[1]
+        tied = np.flatnonzero((np.bincount(ranks, minlength=room)[ranks] > 1) & (left >= width))
+        if not len(tied):
+            break
+        longer = left[tied] > width
+        behind = np.full(len(tied), room)
+        behind[longer] = ranks[tied[longer] + width]
+        keys = ranks[tied] << 32 | behind
+        sort = np.argsort(keys)
+        keys, tied = keys[sort], tied[sort]
+        at = np.arange(len(tied))
+        heads, parts = (np.maximum.accumulate(np.where(np.append(True, k[1:] != k[:-1]), at, 0)) for k in (keys >> 32, keys))
+        ranks[tied] += parts - heads
         levels.append((2 * width, ranks.astype(np.int32)))
     order = np.flatnonzero(left >= least)
     order = order[np.argsort(ranks[order], kind="stable")]
