@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverline.operators import early_warning as ew
 from riverline.operators import features as feat
+from riverline.operators import grid
 from riverline.operators import levels as lv
-from riverline.operators import rain
+from riverline.operators import neighbours, rain
 from riverline.operators import readings as rd
+from riverline.operators import thresholds
 from riverline.operators import training as tr
 from riverline.session import new_work_dir
 from riverline.sources.gauge import read_gauge_lines
@@ -87,6 +90,42 @@ def fill_gauge_rain(spark: SparkSession, folder: str) -> DataFrame:
     return rain.fill_gauge_rain(gauge_lines(spark, folder), weather, read_table(spark, folder, "stations"))
 
 
+def resample_gauges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gauge's level and rain for each full hour."""
+    return grid.resample_gauges(gauge_readings(spark, folder))
+
+
+def calibrate_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert thresholds for each gauge from its own history."""
+    counts = stage(spark, thresholds.level_counts(gauge_readings(spark, folder)), new_work_dir(spark, "level-counts"))
+    return thresholds.calibrate_alert_thresholds(counts)
+
+
+def flood_warning_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon floods at one gauge are followed by floods at the gauges nearest to it."""
+    return neighbours.flood_warning_times(gauge_readings(spark, folder), read_table(spark, folder, "stations"))
+
+
+def run_flood_prediction(spark: SparkSession, readings: DataFrame, target: str, trained_before: str, scored_from: str) -> DataFrame:
+    """Learn from the readings before one time and score those from another on.
+
+    The cases and the trained model are written under ``target``; scoring loads the saved model.
+    """
+    cases = stage(spark, ew.flood_cases(readings), child(target, "cases"))
+    model = child(target, "model")
+    trained = ew.train_flood_model(cases.filter(F.col("ts") < F.lit(trained_before).cast("timestamp_ntz")), model)
+    return ew.score_flood_cases(
+        cases.filter(F.col("ts") >= F.lit(scored_from).cast("timestamp_ntz")), model if trained else None)
+
+
+def predict_flood_alerts(
+    spark: SparkSession, folder: str, trained_before: str = "2023-12-31 18:00:00", scored_from: str = "2024-01-01 00:00:00",
+) -> DataFrame:
+    """Chance of a critical level within six hours, for each later reading; training ends six hours before."""
+    work = new_work_dir(spark, "flood-model")
+    return run_flood_prediction(spark, gauge_readings(spark, folder), work, trained_before, scored_from)
+
+
 def _feature_query(spark: SparkSession, folder: str, names: list[str], keyed: bool) -> DataFrame:
     f = feat.with_features(gauge_readings(spark, folder), names)
     lead = ["station_code", "seq"] if keyed else ["seq"]

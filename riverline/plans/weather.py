@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverline.functions.parsing import parse_iso_date
+from riverline.operators import neighbours
 from riverline.operators import weather as wx
 from riverline.session import new_work_dir
 from riverline.sources import store
@@ -63,6 +64,11 @@ def climate_report(spark: SparkSession, folder: str) -> DataFrame:
     return wx.climate_report(read_weather(spark, folder))
 
 
+def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly offset of each weather station from its nearest neighbours."""
+    return neighbours.sensor_drift(read_weather(spark, folder), read_table(spark, folder, "stations"))
+
+
 def latest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Current conditions per weather station."""
     return wx.latest_weather(_items(spark, folder))

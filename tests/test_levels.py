@@ -10,6 +10,7 @@ from statistics import mean, median
 import pytest
 
 from riverline.operators import levels, rain, verification, weather
+from riverline.operators.places import nearest, station_points
 from riverline.operators.series import with_neighbours
 
 START = dt.datetime(2024, 1, 31, 20)
@@ -155,14 +156,15 @@ def test_nearest_station_equals_all_pairs(spark):
     made = [(f"g{i}", "gauge", spot(), "active") for i in range(60)] + [(f"w{i}", "weather", spot(), "active") for i in range(40)]
     made += [(f"n{i}", "gauge", [c + 0.05 * i for c in made[60 + i][2]], "active") for i in range(20)]
     places = spark.createDataFrame(made, "station_id string, kind string, coordinates array<double>, status string")
-    got = dict(map(tuple, rain.nearest_stations(rain._places(places), rain._places(places, "weather")).collect()))
+    found = nearest(station_points(places), station_points(places.where("kind = 'weather'"))).collect()
+    got = {r.station_id: r.neighbour for r in found}
     import numpy as np
 
     points = {}
     for name, _, (lat, lon), _ in made:
         a, b = np.radians([lat, lon])
         points[name] = np.array([np.cos(a) * np.cos(b), np.cos(a) * np.sin(b), np.sin(a)])
-    want = {g: max((w for w in points if w[0] == "w"), key=lambda w: points[g] @ points[w]) for g in points}
+    want = {g: max((w for w in points if w[0] == "w" and w != g), key=lambda w: points[g] @ points[w]) for g in points}
     assert got == want
 
 
