@@ -104,6 +104,7 @@ def _unit_links(table: pa.Table, cosine: float) -> pa.Table:
 def top_centers(vectors: DataFrame, reach: float) -> DataFrame:
     """Give each vector its ``cell``: the nearest of a label's top centres, about one per ``VECTORS_PER_NODE`` vectors.
 
+    Vectors of one label have one length.
     Centres are chosen from a sample of at most ``TOP_SAMPLE`` vectors, each
     the furthest from those before. Cells that stay larger are cut later.
     """
@@ -111,11 +112,12 @@ def top_centers(vectors: DataFrame, reach: float) -> DataFrame:
     sizes = {x["label"]: x["n"] for x in vectors.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(TOP_SAMPLE).collect()}
     sample = vectors.orderBy(F.xxhash64("node")).limit(TOP_SAMPLE).select("label", "embedding").toArrow()
     labels, points = np.array(sample["label"].to_pylist()), matrix(sample["embedding"])
+    widths = np.array([len(x) for x in sample["embedding"]])
     if len(points):
         points = points / np.linalg.norm(points, axis=1, keepdims=True)
     centers: dict[object, np.ndarray] = {}
     for label in np.unique(labels):
-        own = points[labels == label]
+        own = points[labels == label][:, : widths[labels == label][0]]
         chosen, gap = [0], np.linalg.norm(own - own[0], axis=1)
         while len(chosen) < min(len(own), sizes.get(label, 1) // VECTORS_PER_NODE + 1) and gap.max() > reach:
             chosen.append(int(gap.argmax()))
@@ -131,7 +133,8 @@ def top_centers(vectors: DataFrame, reach: float) -> DataFrame:
             for label in np.unique(own) if len(batch) else ():
                 if label.item() in shared.value:
                     at = own == label
-                    cosines = rows[at] @ shared.value[label.item()].T
+                    known = shared.value[label.item()]
+                    cosines = rows[at, : known.shape[1]] @ known.T
                     cells[at] = cosines.argmax(axis=1)
                     away[at] = np.sqrt(np.maximum(0, 2 - 2 * cosines.max(axis=1)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells), pa.array(away)], [*batch.schema.names, "cell", "away"])
@@ -148,8 +151,9 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Vectors of equal, known label are linked from ``cosine`` on. Returns
     ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable) and
     ``kept`` for each row. Vectors that are null, empty or zero, or hold null
-    or non-finite components, link with nothing. Equal vectors are compared
-    once and counted as often as they occur.
+    or non-finite components, link with nothing, and vectors of different
+    length never with each other. Equal vectors are compared once and counted
+    as often as they occur. An empty table gives an empty table.
 
     The top of each label's tree deals the vectors into cells. Pairs of cells
     that the covering radii cannot tell apart meet in tasks of bounded size,
@@ -160,8 +164,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     reach = float(np.sqrt(2 - 2 * cosine))
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     valid = usable("embedding") & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
+    # Each length of a label counts as a label of its own.
+    label = F.concat(F.size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string")).alias("label")
     keyed = vectors.select(
-        "vec_id", "label", F.when(valid, doubles).alias("embedding"), F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b")
+        "vec_id", label, F.when(valid, doubles).alias("embedding"), F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b")
     )
     keys = ["label", "key_a", "key_b"]
     known = keyed.where("embedding is not null").groupBy(*keys).agg(F.min("vec_id").alias("node"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))

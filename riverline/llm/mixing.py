@@ -55,7 +55,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, cycle: tuple[int, ...] = WEIGHT_
     """Say for each row how many copies the mix takes, so that sources reach their target shares.
 
     ``docs`` has ``row_key`` (long), ``source`` and ``size`` (long); other
-    columns stay. Each row expects target / source size copies. The expected
+    columns stay, but those named like an added one are replaced. Each row expects target / source size copies. The expected
     copies are summed along each source in the order of size, one random
     offset per source is added, and a row is taken once for each whole number
     that its stretch of the sum crosses. Along the order of size, the taken
@@ -66,6 +66,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, cycle: tuple[int, ...] = WEIGHT_
     source of size 0 has target 0 and is not taken; equal rows are each
     sampled; an empty table gives an empty table.
     """
+    docs = docs.drop("source_size", "target", "copies")
     sizes = stored(docs.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = stored(target_sizes(stored(cycle_weights(sizes, cycle), "source-weights"), most), "source-targets")
     targets = targets.withColumn(
@@ -95,10 +96,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them (up to ``MOST_COPIES`` times), with all their columns.
 
-    Rows with equal ``doc_id`` and ``text`` are drawn together.
+    Rows with equal ``doc_id``, ``text`` and ``source`` are drawn together and weigh as much as all of
+    them. A null text has size 0 and is sampled like others; an empty table gives an empty table.
     """
-    row = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    slim = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "source", word_count(F.col("text")).alias("size"))
-    taken = stored(mix_sources(stored(slim.dropDuplicates(["row_key"]), "document-sizes")).where("copies > 0").select("row_key", "copies"), "taken-copies")
+    # Hashes pass over nulls, so the key also says whether the text is one.
+    key = F.xxhash64("doc_id", F.col("text").isNull(), "text", "source").alias("row_key")
+    row = docs.select(F.struct(*docs.columns).alias("row"), key)
+    sizes = docs.select(key, "source", word_count(F.col("text")).alias("size"))
+    joint = stored(sizes.groupBy("row_key", "source").agg(F.sum("size").alias("size")), "document-sizes")
+    taken = stored(mix_sources(joint).where("copies > 0").select("row_key", "copies"), "taken-copies")
     repeated = row.join(taken, "row_key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -16,8 +16,14 @@ def usable(embedding: str) -> Column:
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A list column with lists of one length as a matrix of doubles."""
+    """A list column as a matrix of doubles; shorter lists end in zeros."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    width = int(lengths.max(initial=1))
+    if (lengths == width).all():
+        return flat.reshape(len(column), width)
+    filled = np.zeros((len(column), width))
+    filled[np.arange(width) < lengths[:, None]] = flat
+    return filled

@@ -182,6 +182,23 @@ def test_mix_meets_targets(spark):
     assert totals.loc["tiny", "target"] == 9
 
 
+def test_mixed_rows_that_repeat_count_each_time(spark):
+    """Made-up texts of 10 words; each row of source a stands there four times, and one text has two sources."""
+    rng = random.Random(12)
+    rows = [(i, words(rng, 10), "a", "x") for i in range(150)] * 4 + [(i, words(rng, 10), "b", "x") for i in range(200, 800)]
+    rows += [(900, rows[0][1], "a", "x"), (900, rows[0][1], "b", "x"), (901, None, "b", "x"), (902, "", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    taken = dict(map(tuple, mixed.where("text != ''").groupBy("source").count().collect()))
+    assert abs(taken["a"] - 1202 / 3) <= 8 and abs(taken["b"] - 2 * 1202 / 3) <= 8
+
+
+def test_mix_replaces_columns_of_its_own_names(spark):
+    rows = spark.createDataFrame([(i, "a", 5, "clash", "clash") for i in range(9)], "row_key long, source string, size long, target string, copies string")
+    assert {(r["target"], r["copies"]) for r in mixing.mix_sources(rows).collect()} == {(45.0, 1)}
+
+
 def test_shards_are_balanced_and_gapless(docs, texts):
     rows = sharding.shard_documents(docs, shards=3).toPandas()
     assert sorted(rows["doc_id"]) == list(range(len(texts)))

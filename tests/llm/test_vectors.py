@@ -35,6 +35,12 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert covertree.linked_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_of_different_length_stay_apart(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.0, 0.0], 0), (3, [2.0, 0.01], 0), (4, [3.0, 0.0, 0.01], 0), (5, [1.0], 0), (5, [1.0], 0)]
+    found = covertree.linked_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 2), (5, 1, 5), (5, 1, 5)]
+
+
 def test_search_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(search, "PROBES", 30)
     monkeypatch.setattr(search, "QUERIES_PER_BLOCK", 20)
