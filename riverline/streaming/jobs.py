@@ -34,9 +34,17 @@ APPENDED_SCHEMA = T.StructType([
 ])
 
 
-def _source(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+# Landed bytes that one batch takes in: each batch has a fixed cost, so a backlog of many small files shares few.
+BATCH_BYTES = 1 << 30
+
+
+def _source(spark: SparkSession, path: str, table: str, files_per_batch: int | None) -> DataFrame:
     """A file stream over a folder of landed Parquet files, or over one landed file."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.endswith(".parquet") and not store._exists(spark, path + "/_SUCCESS") and _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -58,7 +66,7 @@ def _run(query, once: bool):
 
 def start_feed_ingest(
     spark: SparkSession, feed_path: str, known: DataFrame, target: str, checkpoint: str,
-    once: bool = True, files_per_batch: int = 1,
+    once: bool = True, files_per_batch: int | None = None,
 ):
     """Stream landed polls into ``target``, whose readings :func:`appended_readings` gives.
 
@@ -101,7 +109,7 @@ def _overwrite_state(path: str, finish):
 
 def start_latest_weather(
     spark: SparkSession, items_path: str, target: str, checkpoint: str, once: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Keep one current-conditions row per station in ``target``."""
     items = _source(spark, items_path, "weather_items", files_per_batch).filter(F.col(PAYLOAD).isNotNull())
@@ -123,7 +131,7 @@ def start_latest_weather(
 
 def start_river_alerts(
     spark: SparkSession, lines_path: str, target: str, checkpoint: str, once: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Keep each gauge's current level in state; ``target`` holds gauges not in the normal band."""
     lines = _source(spark, lines_path, "gauge_history", files_per_batch)

@@ -34,3 +34,12 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, sf_small):
 
 def test_stream_latest_weather_equals_batch(spark, sf_small):
     assert _same(streams.stream_latest_weather(spark, sf_small), weather.latest_weather(spark, sf_small))
+
+
+def test_a_backlog_of_small_files_shares_one_batch(spark, sf_small):
+    work = new_work_dir(spark, "backlog-test")
+    landed, target = store.child(work, "landed"), store.child(work, "alerts")
+    gauge_lines(spark, sf_small).repartition(12).write.parquet(landed)
+    query = jobs.start_river_alerts(spark, landed, target, store.child(work, "checkpoint"))
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert _same(spark.read.parquet(target), streams.stream_river_alerts(spark, sf_small))
