@@ -71,3 +71,10 @@ def test_metrics_and_grades(spark):
     made = [(str(x), x) for x in (0.81, 0.8, 0.7, 0.6, -3.0)]
     grades = {r.station_code: r.grade for r in tr.model_grade(spark.createDataFrame(made, "station_code string, r2 double")).collect()}
     assert grades == {"0.81": "EXCELLENT", "0.8": "GOOD", "0.7": "ACCEPTABLE", "0.6": "NEEDS IMPROVEMENT", "-3.0": "NEEDS IMPROVEMENT"}
+
+
+def test_windows_are_never_sorted(readings, capsys):
+    """A window holds 72 vectors, so rows must be in order before the windows are put together."""
+    tr.training_sequences(readings.selectExpr("*", "array(level) AS scaled_features", "level AS scaled_level")).explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" in plan and "Sort" not in plan[:plan.index("collect_list(scaled")]
