@@ -78,3 +78,11 @@ def test_windows_are_never_sorted(readings, capsys):
     tr.training_sequences(readings.selectExpr("*", "array(level) AS scaled_features", "level AS scaled_level")).explain()
     plan = capsys.readouterr().out
     assert "collect_list" in plan and "Sort" not in plan[:plan.index("collect_list(scaled")]
+
+
+def test_scaling_leaves_readings_in_place(readings, capsys):
+    """Scalers are one row per gauge; the readings must not be shuffled to meet them."""
+    table = feature_table(readings).localCheckpoint()
+    tr.standardize(table).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
