@@ -102,3 +102,16 @@ def test_blocked_windows_equal_whole_series(spark, sf_mid):
     diff = whole.select("seq", *rounded).exceptAll(small.select("seq", *rounded))
     assert small.count() == whole.count()
     assert diff.count() == 0, a.limit(3).collect()
+
+
+def test_latest_is_kept_without_sorting_lines(spark, capsys):
+    """Made-up lines: equal times go to the larger line number, whose text may hold 19 digits."""
+    fields = "line_no long, station_code string, date_level string, level string, rain string, date_rain string"
+    lines = spark.createDataFrame([
+        (2**62, "g", "2024-03-31 02:30:00", "2.0", "3", None), (5, "g", "2024-03-31 02:30:00", "1.0", None, None),
+        (2**62 + 1, "g", "2024-03-31 02:29:59", "4.0", "5", None), (-2, "old", "0001-01-01 00:00:00", "1", "", None),
+        (3, "old", "0001-01-01 00:00:00", "4", "", None), (9, "old", "", "5", "1", None)], fields)
+    latest = rd.latest_readings(lines)
+    assert {r.station_code: (r.level, r.rain) for r in latest.collect()} == {"g": (2.0, 3.0), "old": (4.0, None)}
+    latest.explain()
+    assert "Sort" not in capsys.readouterr().out
