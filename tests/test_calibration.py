@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverline.operators import early_warning, grid, thresholds
 from riverline.plans import gauge
@@ -107,6 +108,21 @@ def test_flood_cases_equal_a_plain_scan(readings, settled):
     assert {w[0] for w in want.values()} == {True, False}
 
 
+def test_flood_cases_of_a_gauge_that_reports_each_second(spark):
+    """The made-up river rises by a metre within the day; comparing each reading with hours of others would take minutes."""
+    import time
+
+    second = F.col("id").cast("int")
+    readings = spark.range(86400).select(
+        F.lit("a").alias("station_code"), F.timestamp_add("SECOND", second, F.lit("2024-05-01").cast("timestamp_ntz")).alias("ts"),
+        (4.5 + F.col("id") / 86400).alias("level"), F.lit(0.001).alias("rain"), F.col("id").alias("seq"))
+    start = time.monotonic()
+    got = early_warning.flood_cases(readings).agg(
+        F.count("*"), F.min(F.when(F.col("flooded"), F.col("seq"))), F.max("rise_6h"), F.max("below_peak"), F.max("rain_6h")).first()
+    assert time.monotonic() - start < 40
+    assert tuple(got) == (43200, 21600, pytest.approx(0.25), 0.0, pytest.approx(3.1183, abs=1e-3))
+
+
 def test_no_model_without_both_outcomes(spark, tmp_path):
     day = dt.datetime(2024, 5, 1)
     calm = spark.createDataFrame([("a", day + i * HOUR, 1.0, 0.0, i) for i in range(9)], READINGS)
