@@ -80,7 +80,16 @@ def append_new(
         rows = stage(spark, rows, new_work_dir(spark, "append"))
         stored = on_dates_of(read_store(spark, path, schema), rows).select(*key)
         rows = rows.join(stored, key, "left_anti")
-    rows.write.mode("append").partitionBy("date").parquet(path)
+    write_dates(rows, path, "append")
+
+
+def write_dates(rows: DataFrame, path: str, mode: str) -> None:
+    """Write ``rows`` in a folder per ``date``.
+
+    Rows of a date meet in a task first. Otherwise each task would leave a file in each folder, and
+    their number would grow with the tasks times the dates.
+    """
+    rows.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

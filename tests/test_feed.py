@@ -104,3 +104,14 @@ def test_feed_elements_are_read_one_by_one(spark):
     got = {(r.response_id, r.position): (r.station_code, r.value) for r in parse_gauge_feed(polls).collect()}
     assert got == {(1, 1): ("g", 1.5), (1, 2): (None, None), (1, 3): (None, None), (1, 4): ("g", 0.0),
                    (8, 1): ("g", None), (9, 1): (None, None)}
+
+
+def test_an_append_leaves_one_file_for_each_date(spark, tmp_path):
+    path = str(tmp_path / "table")
+    hour = F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit("2024-05-01").cast("timestamp_ntz"))
+    rows = spark.range(0, 240, 1, 6).repartition(6).select(
+        F.lit("a").alias("station_code"), hour.alias("ts"), F.lit(1.0).alias("level"), F.lit(0.0).alias("rain"),
+        F.lit("feed").alias("source"), F.to_date(hour).alias("date"))
+    store.append_new(spark, path, rows)
+    assert len(list((tmp_path / "table").glob("date=*/*.parquet"))) == 10
+    assert store.read_store(spark, path).count() == 240
