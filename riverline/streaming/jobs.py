@@ -85,7 +85,7 @@ def start_feed_ingest(
             arrival = [F.struct(*[F.col(f"{side}.{c}") for c in ingest.ARRIVAL]) for side in ("h", "r")]
             same = (F.col("h.station_code") == F.col("r.station_code")) & (F.col("h.ts") == F.col("r.ts"))
             fresh = fresh.alias("r").join(held.alias("h"), same & (arrival[0] <= arrival[1]), "left_anti")
-        fresh.select(APPENDED_SCHEMA.fieldNames()).write.mode("append").partitionBy("date").parquet(target)
+        store.write_dates(fresh.select(APPENDED_SCHEMA.fieldNames()), target, "append")
 
     writer = polls.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="15 minutes")
