@@ -118,7 +118,8 @@ def merge_readings(readings: DataFrame, feed: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("line_no"),
                  "fetched_at", "response_id", "position").alias("_order"),
     )
-    both = hist.unionByName(fed)
+    # Few rows share a time, so combining them before the shuffle would only sort each input file in memory.
+    both = hist.unionByName(fed).repartition("station_code", "ts")
     last = both.groupBy("station_code", "ts").agg(
         F.max_by(F.struct("level", "rain"), "_order").alias("_last")
     )

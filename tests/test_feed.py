@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverline.functions.parsing import parse_feed_time
+from riverline.operators import ingest
 from riverline.plans import feed, feed_sql
 from riverline.session import new_work_dir
 from riverline.sources import store
@@ -115,3 +116,11 @@ def test_an_append_leaves_one_file_for_each_date(spark, tmp_path):
     store.append_new(spark, path, rows)
     assert len(list((tmp_path / "table").glob("date=*/*.parquet"))) == 10
     assert store.read_store(spark, path).count() == 240
+
+
+def test_merging_combines_readings_only_after_the_shuffle(spark):
+    readings = spark.createDataFrame([], "station_code string, ts timestamp_ntz, level double, rain double, seq long")
+    polled = spark.createDataFrame(
+        [], "response_id long, position int, fetched_at timestamp_ntz, station_code string, ts timestamp_ntz, value double")
+    plan = ingest.merge_readings(readings, polled)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Aggregate") and plan.rindex("Aggregate") < plan.index("Exchange")
