@@ -115,3 +115,15 @@ def test_latest_is_kept_without_sorting_lines(spark, capsys):
     assert {r.station_code: (r.level, r.rain) for r in latest.collect()} == {"g": (2.0, 3.0), "old": (4.0, None)}
     latest.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_each_unusable_line_is_quarantined_once(spark, tmp_path):
+    """Made-up lines, two of which share a line number."""
+    lines = spark.createDataFrame(
+        [(1, "a", "2024-05-01 00:00:00", "n/a", None, None), (1, "a", "never", "2.0", None, None),
+         (2, "a", "2024-05-01 01:00:00", "2.0", None, None)],
+        "line_no long, station_code string, date_level string, level string, rain string, date_rain string")
+    loaded = gauge.run_gauge_load(spark, lines, str(tmp_path / "readings"), str(tmp_path / "quarantine"))
+    assert [r.seq for r in loaded.collect()] == [2]
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted((r.date_level, r.reason) for r in bad) == [("2024-05-01 00:00:00", "bad level"), ("never", "bad time")]
