@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riverline.operators import series
 from riverline.operators import training as tr
 from riverline.operators.features import FEATURE_NAMES, feature_matrix, feature_table
 
@@ -86,3 +87,17 @@ def test_scaling_leaves_readings_in_place(readings, capsys):
     tr.standardize(table).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_long_series_are_dealt_to_more_tasks(spark, monkeypatch):
+    """What a task sorts must not grow with the history, whatever number of shuffle partitions is set."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [("g", start + dt.timedelta(hours=i), float(i), 0.0, i) for i in range(2000)]
+    readings = spark.createDataFrame(rows, FIELDS)
+    for most_days in (series.MOST_DAYS, 0):
+        monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+        monkeypatch.setattr(series, "MOST_DAYS", most_days)
+        split = tr.chronological_split(readings, block_rows=100, halo=1)
+        assert split.rdd.getNumPartitions() >= 20
+        got = {r.sample_no: (r.seq, r.prev_level, r.split) for r in split.collect()}
+        assert got == {n: (n + 71, n + 70.0, "train" if n <= 1349 else "validation" if n <= 1638 else "test") for n in range(1, 1929)}
