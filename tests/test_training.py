@@ -99,5 +99,6 @@ def test_long_series_are_dealt_to_more_tasks(spark, monkeypatch):
         monkeypatch.setattr(series, "MOST_DAYS", most_days)
         split = tr.chronological_split(readings, block_rows=100, halo=1)
         assert split.rdd.getNumPartitions() >= 20
+        assert series.with_neighbours(readings, 12, 100).rdd.getNumPartitions() >= 20
         got = {r.sample_no: (r.seq, r.prev_level, r.split) for r in split.collect()}
         assert got == {n: (n + 71, n + 70.0, "train" if n <= 1349 else "validation" if n <= 1638 else "test") for n in range(1, 1929)}
