@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from riverline.operators import series
 from riverline.operators import training as tr
 from riverline.operators.features import FEATURE_NAMES, feature_matrix, feature_table
+from riverline.operators.readings import clean_readings
+from riverline.sources.tables import SCHEMAS
 
 FIELDS = "station_code string, ts timestamp_ntz, level double, rain double, seq long"
 
@@ -102,3 +104,10 @@ def test_long_series_are_dealt_to_more_tasks(spark, monkeypatch):
         assert series.with_neighbours(readings, 12, 100).rdd.getNumPartitions() >= 20
         got = {r.sample_no: (r.seq, r.prev_level, r.split) for r in split.collect()}
         assert got == {n: (n + 71, n + 70.0, "train" if n <= 1349 else "validation" if n <= 1638 else "test") for n in range(1, 1929)}
+
+
+def test_texts_are_parsed_once(spark, capsys):
+    """Dropping unusable lines must not parse every text a second time."""
+    lines = spark.createDataFrame([(1, "g", "2024-01-01T00:00:00", "1.5", None, None)], SCHEMAS["gauge_history"])
+    clean_readings(lines).explain()
+    assert capsys.readouterr().out.count("[T ]") == 1
