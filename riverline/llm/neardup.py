@@ -260,6 +260,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
     Rows without words have no duplicates and stay, and so do rows that
     repeat a kept ``doc_id``.
     """
-    found = near_duplicates(docs, words, percent)
-    kept = stored(found.where("kept").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    # Far fewer documents go than stay, and few names can meet the texts without moving them.
+    found = near_duplicates(docs, words, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    gone = stored(found.where("not kept").select("doc_id"), "dropped-documents")
+    return docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -61,6 +61,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns
 
 
+def test_texts_meet_only_the_names_of_dropped_documents(docs, monkeypatch):
+    """Few documents are dropped, so their names can reach the texts without a shuffle of all texts."""
+    written, stored = [], neardup.stored
+    monkeypatch.setattr(neardup, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    kept = {r.doc_id for r in neardup.keep_one_of_each(docs).collect()}
+    assert kept and {r.doc_id for r in written[-1].collect()} == {r.doc_id for r in docs.collect()} - kept
+
+
 @pytest.mark.parametrize(("task_bytes", "common"), [(repeats.BYTES_PER_TASK, repeats.COMMON), (1000, 20), (1, 1000)])
 def test_repeats_equal_every_window(docs, texts, monkeypatch, task_bytes, common):
     monkeypatch.setattr(repeats, "BYTES_PER_TASK", task_bytes)
